@@ -8,6 +8,7 @@ shared file system; only tests and local runs set their own.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import tempfile
 
@@ -25,7 +26,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -83,3 +83,9 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
         spark.sparkContext.setCheckpointDir(base)
         spark.conf.set("spark.checkpoint.dir", base)
     return os.path.join(base.rstrip("/"), "subscriber_analytics", *parts)
+
+
+def input_tag(base_dir: str) -> str:
+    """Short stable tag of an input folder, so outputs of different inputs
+    never share a path."""
+    return hashlib.md5(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:12]

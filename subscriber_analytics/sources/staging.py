@@ -56,21 +56,29 @@ def write_dimension(df: DataFrame, path: str, unique_key: str,
 
 
 def write_fact(df: DataFrame, path: str, partition_by=None, cluster_by=None,
-               dist_key: str | None = None) -> DataFrame:
+               dist_key: str | None = None, files_per_partition: int = 4) -> DataFrame:
     """Write a fact partitioned by ``partition_by`` and clustered within files.
 
-    Rows are shuffled by the partition columns (plus ``dist_key``) so each
-    task writes few files per partition, then sorted by the cluster keys.
+    Rows are shuffled by the partition columns plus a hash bucket of
+    ``dist_key`` (or of the cluster keys), so each output partition is
+    written by ``files_per_partition`` tasks: a month holding a third of the
+    rows is still spread over several writers, and no task opens a file in
+    every partition.
     """
     partition_by = list(partition_by or [])
     cluster_by = list(cluster_by or [])
     out = df
-    shuffle_keys = partition_by + ([dist_key] if dist_key else [])
-    if shuffle_keys:
-        out = out.repartition(*shuffle_keys)
+    if partition_by:
+        spread = [dist_key] if dist_key else (cluster_by or df.columns[:1])
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(files_per_partition))
+        out = out.repartition(*[F.col(c) for c in partition_by], bucket)
+    elif dist_key:
+        out = out.repartition(dist_key)
     if cluster_by:
         out = out.sortWithinPartitions(*cluster_by)
-    writer = out.write.mode("overwrite")
+    # Static overwrite: the whole table is replaced, never merged with the
+    # partitions of an earlier run.
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from subscriber_analytics.plans import kpis
+from subscriber_analytics.plans import kpis, silver
 
 CASES = {
     "arpu": (kpis.run_arpu, kpis.ARPU_SQL),
@@ -11,4 +11,14 @@ CASES = {
     "customer_acquisition_cost": (kpis.run_customer_acquisition_cost, kpis.CUSTOMER_ACQUISITION_COST_SQL),
     "service_adoption_rate": (kpis.run_service_adoption_rate, kpis.SERVICE_ADOPTION_RATE_SQL),
     "invoice_orphan_customers": (kpis.run_invoice_orphan_customers, kpis.INVOICE_ORPHAN_CUSTOMERS_SQL),
+    "dim_customer": (silver.run_dim_customer, silver.DIM_CUSTOMER_SQL),
+    "dim_service": (silver.run_dim_service, silver.DIM_SERVICE_SQL),
+    "dim_campaign": (silver.run_dim_campaign, silver.DIM_CAMPAIGN_SQL),
+    "dim_support_ticket": (silver.run_dim_support_ticket, silver.DIM_SUPPORT_TICKET_SQL),
+    "fact_billing": (silver.run_fact_billing, silver.FACT_BILLING_SQL),
+    "fact_service_assignment": (silver.run_fact_service_assignment, silver.FACT_SERVICE_ASSIGNMENT_SQL),
+    "fact_network_usage": (silver.run_fact_network_usage, silver.FACT_NETWORK_USAGE_SQL),
+    "fact_network_outage": (silver.run_fact_network_outage, silver.FACT_NETWORK_OUTAGE_SQL),
+    "fact_support_interaction": (silver.run_fact_support_interaction, silver.FACT_SUPPORT_INTERACTION_SQL),
+    "fact_campaign_response": (silver.run_fact_campaign_response, silver.FACT_CAMPAIGN_RESPONSE_SQL),
 }
