@@ -40,7 +40,9 @@ def lit_ts(value) -> Column:
         value = dt.datetime.fromisoformat(value)
     elif isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         value = dt.datetime.combine(value, dt.time())
-    return F.lit(value).cast("timestamp_ntz")
+    # Text casts to a zone-less timestamp without passing through the
+    # session time zone, unlike a Python datetime literal.
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def to_date_value(value) -> dt.date:
@@ -86,10 +88,23 @@ def days_diff(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.datediff(F.to_date(col(end)), F.to_date(col(start)))
 
 
+_EPOCH = dt.datetime(1970, 1, 1)
+_UNIT_MICROS = {"minute": 60_000_000, "hour": 3_600_000_000}
+
+
+def epoch_micros(c: ColumnOrName) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp (no session zone)."""
+    return F.timestamp_diff("MICROSECOND", lit_ts(_EPOCH), col(c).cast("timestamp_ntz"))
+
+
+def floor_div(c: Column, divisor: int) -> Column:
+    """Integer division rounding toward negative infinity."""
+    return ((c - F.pmod(c, F.lit(divisor))) / F.lit(divisor)).cast("long")
+
+
 def _trunc_diff(unit: str, start: ColumnOrName, end: ColumnOrName) -> Column:
-    s = F.date_trunc(unit, col(start).cast("timestamp_ntz"))
-    e = F.date_trunc(unit, col(end).cast("timestamp_ntz"))
-    return F.timestamp_diff(unit.upper(), s, e)
+    size = _UNIT_MICROS[unit]
+    return floor_div(epoch_micros(end), size) - floor_div(epoch_micros(start), size)
 
 
 def minutes_diff(start: ColumnOrName, end: ColumnOrName) -> Column:

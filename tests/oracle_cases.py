@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from subscriber_analytics.plans import kpis, silver
+from subscriber_analytics.plans import kpis, silver, utilities as U
 
 CASES = {
     "arpu": (kpis.run_arpu, kpis.ARPU_SQL),
@@ -21,4 +21,18 @@ CASES = {
     "fact_network_outage": (silver.run_fact_network_outage, silver.FACT_NETWORK_OUTAGE_SQL),
     "fact_support_interaction": (silver.run_fact_support_interaction, silver.FACT_SUPPORT_INTERACTION_SQL),
     "fact_campaign_response": (silver.run_fact_campaign_response, silver.FACT_CAMPAIGN_RESPONSE_SQL),
+    "customer_contact_cleansing": (U.run_customer_contact_cleansing, U.CUSTOMER_CONTACT_CLEANSING_SQL),
+    "customer_pii_hashing": (U.run_customer_pii_hashing, U.CUSTOMER_PII_HASHING_SQL),
+    "service_type_standardization": (U.run_service_type_standardization, U.SERVICE_TYPE_STANDARDIZATION_SQL),
+    "ticket_empty_strings_to_null": (U.run_ticket_empty_strings_to_null, U.TICKET_EMPTY_STRINGS_TO_NULL_SQL),
+    "invoice_amount_bands": (U.run_invoice_amount_bands, U.INVOICE_AMOUNT_BANDS_SQL),
+    "invoice_safe_arithmetic": (U.run_invoice_safe_arithmetic, U.INVOICE_SAFE_ARITHMETIC_SQL),
+    "customer_surrogate_keys": (U.run_customer_surrogate_keys, U.CUSTOMER_SURROGATE_KEYS_SQL),
+    "page_url_parts": (U.run_page_url_parts, U.PAGE_URL_PARTS_SQL),
+    "customer_age_and_tenure": (U.run_customer_age_and_tenure, U.CUSTOMER_AGE_AND_TENURE_SQL),
+    "invoice_relative_periods": (U.run_invoice_relative_periods, U.INVOICE_RELATIVE_PERIODS_SQL),
+    "outage_time_conversions": (U.run_outage_time_conversions, U.OUTAGE_TIME_CONVERSIONS_SQL),
+    "assignment_contract_status": (U.run_assignment_contract_status, U.ASSIGNMENT_CONTRACT_STATUS_SQL),
+    "customer_attribute_unpivot": (U.run_customer_attribute_unpivot, U.CUSTOMER_ATTRIBUTE_UNPIVOT_SQL),
+    "incident_union": (U.run_incident_union, U.INCIDENT_UNION_SQL),
 }
