@@ -38,7 +38,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
