@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from subscriber_analytics.plans import kpis, silver, utilities as U
+from subscriber_analytics.plans import kpis, network_marts as N, silver, utilities as U
 
 CASES = {
     "arpu": (kpis.run_arpu, kpis.ARPU_SQL),
@@ -35,4 +35,6 @@ CASES = {
     "assignment_contract_status": (U.run_assignment_contract_status, U.ASSIGNMENT_CONTRACT_STATUS_SQL),
     "customer_attribute_unpivot": (U.run_customer_attribute_unpivot, U.CUSTOMER_ATTRIBUTE_UNPIVOT_SQL),
     "incident_union": (U.run_incident_union, U.INCIDENT_UNION_SQL),
+    "outage_patterns": (N.run_outage_patterns, N.OUTAGE_PATTERNS_SQL),
+    "outage_resolution_effectiveness": (N.run_outage_resolution_effectiveness, N.OUTAGE_RESOLUTION_EFFECTIVENESS_SQL),
 }
