@@ -152,3 +152,15 @@ def enrich_urls(df: DataFrame, url_column: str, parameters) -> DataFrame:
     for p in parameters:
         out = out.withColumn(f"param_{p}", url_parameter(url_column, p))
     return out
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of a one-row aggregate to every row of ``df``.
+
+    ``one_row`` must be a global aggregate (``df.agg(...)`` with no grouping),
+    so it holds exactly one row whatever the input size; it is broadcast and
+    attached by an equi-join on a constant key.
+    """
+    key = "_scalar_key"
+    right = F.broadcast(one_row.withColumn(key, F.lit(1)))
+    return df.withColumn(key, F.lit(1)).join(right, key).drop(key)

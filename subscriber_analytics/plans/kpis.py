@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.functions.exprs import lit_date, months_diff, to_date_value
+from subscriber_analytics.operators.reshape import with_scalars
 from subscriber_analytics.session import AS_OF
 from subscriber_analytics.sources.bronze import read_source
 
@@ -173,7 +174,7 @@ def acquisition_cost(campaigns: DataFrame, targets: DataFrame, corrected: bool =
     acquired = (targets.filter(F.col("response_flag") & F.col("customer_id").isNotNull())
                 .join(F.broadcast(known), "campaign_id", "left_semi")
                 .agg(F.count_distinct("customer_id").alias("acquired_customers")))
-    out = budget.crossJoin(acquired)
+    out = with_scalars(budget, acquired)
     return out.select(
         "total_budget", "acquired_customers",
         F.when(F.col("acquired_customers") == 0, F.lit(None).cast("double"))
@@ -212,7 +213,7 @@ def service_adoption(services: DataFrame, customers: DataFrame, assignments: Dat
     using = (assignments.filter((F.col("status") == "Active") & F.col("service_id").isNotNull())
              .groupBy("service_id").agg(F.count_distinct("customer_id").alias("customers_using_service")))
     catalogue = services.select("service_id", "service_name").distinct()
-    out = (catalogue.join(using, "service_id", "left").crossJoin(F.broadcast(total)))
+    out = with_scalars(catalogue.join(using, "service_id", "left"), total)
     return out.select(
         "service_id", "service_name", "total_customers",
         F.coalesce("customers_using_service", F.lit(0)).cast("long").alias("customers_using_service"),

@@ -30,6 +30,7 @@ from subscriber_analytics.functions import domains as D
 from subscriber_analytics.functions.exprs import (epoch_micros, floor_div, hours_diff, in_domain,
                                                   lit_date, minutes_diff, strict_greatest,
                                                   strict_least)
+from subscriber_analytics.operators.reshape import with_scalars
 from subscriber_analytics.plans.customer_marts import daily_usage_per_assignment
 from subscriber_analytics.plans.star import star_from_dir
 from subscriber_analytics.session import AS_OF
@@ -500,7 +501,7 @@ def network_health(star: dict, as_of=AS_OF) -> DataFrame:
         F.avg(F.when(last, F.col("data_consumed"))).alias("avg_usage_last_30d"),
         F.avg(F.when(~last, F.col("data_consumed"))).alias("avg_usage_prev_30d"),
         F.max(F.when(last, F.col("usage_peak"))).alias("peak_usage_30d"))
-    return o.crossJoin(us).select(
+    return with_scalars(o, us).select(
         "outages_last_30_days", "avg_outage_duration_30d", "unplanned_outages_30d",
         "customers_impacted_30d", "regions_affected_30d", "avg_usage_last_30d", "avg_usage_prev_30d",
         "peak_usage_30d", (F.lit(100.0) - F.col("_hours") / (24.0 * 30) * 100).alias("availability_percentage_30d"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from subscriber_analytics.plans import kpis, network_marts as N, silver, utilities as U
+from subscriber_analytics.plans import kpis, network_marts as N, risk as R, silver, utilities as U
 
 CASES = {
     "arpu": (kpis.run_arpu, kpis.ARPU_SQL),
@@ -37,4 +37,7 @@ CASES = {
     "incident_union": (U.run_incident_union, U.INCIDENT_UNION_SQL),
     "outage_patterns": (N.run_outage_patterns, N.OUTAGE_PATTERNS_SQL),
     "outage_resolution_effectiveness": (N.run_outage_resolution_effectiveness, N.OUTAGE_RESOLUTION_EFFECTIVENESS_SQL),
+    "churn_risk_points": (R.run_churn_risk_points, R.CHURN_RISK_POINTS_SQL),
+    "assignment_network_quality": (R.run_assignment_network_quality, R.ASSIGNMENT_NETWORK_QUALITY_SQL),
+    "usage_category_by_assignment_month": (R.run_usage_category_by_assignment_month, R.USAGE_CATEGORY_BY_ASSIGNMENT_MONTH_SQL),
 }
