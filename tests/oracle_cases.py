@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from subscriber_analytics.plans import kpis, network_marts as N, risk as R, silver, utilities as U
+from subscriber_analytics.plans import kpis, measures as M, network_marts as N, risk as R, silver, utilities as U
 
 CASES = {
     "arpu": (kpis.run_arpu, kpis.ARPU_SQL),
@@ -40,4 +40,13 @@ CASES = {
     "churn_risk_points": (R.run_churn_risk_points, R.CHURN_RISK_POINTS_SQL),
     "assignment_network_quality": (R.run_assignment_network_quality, R.ASSIGNMENT_NETWORK_QUALITY_SQL),
     "usage_category_by_assignment_month": (R.run_usage_category_by_assignment_month, R.USAGE_CATEGORY_BY_ASSIGNMENT_MONTH_SQL),
+    "revenue_measures_by_period": (M.run_revenue_measures_by_period, M.REVENUE_MEASURES_BY_PERIOD_SQL),
+    "retention_measures_by_month": (M.run_retention_measures_by_month, M.RETENTION_MEASURES_BY_MONTH_SQL),
+    "acquisition_cost_measure": (M.run_acquisition_cost_measure, M.ACQUISITION_COST_MEASURE_SQL),
+    "service_adoption_measure": (M.run_service_adoption_measure, M.SERVICE_ADOPTION_MEASURE_SQL),
+    "ticket_resolution_days_by_month": (M.run_ticket_resolution_days_by_month, M.TICKET_RESOLUTION_DAYS_BY_MONTH_SQL),
+    "outage_minutes_by_month": (M.run_outage_minutes_by_month, M.OUTAGE_MINUTES_BY_MONTH_SQL),
+    "data_usage_per_assignment_by_month": (M.run_data_usage_per_assignment_by_month, M.DATA_USAGE_PER_ASSIGNMENT_BY_MONTH_SQL),
+    "revenue_by_perspective": (M.run_revenue_by_perspective, M.REVENUE_BY_PERSPECTIVE_SQL),
+    "revenue_by_customer_attribute": (M.run_revenue_by_customer_attribute, M.REVENUE_BY_CUSTOMER_ATTRIBUTE_SQL),
 }
