@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from subscriber_analytics.plans import kpis, measures as M, network_marts as N, risk as R, silver, utilities as U
+from subscriber_analytics.plans import kpis, measures as M, network_marts as N, quality as Q, risk as R, silver, utilities as U
 
 CASES = {
     "arpu": (kpis.run_arpu, kpis.ARPU_SQL),
@@ -49,4 +49,12 @@ CASES = {
     "data_usage_per_assignment_by_month": (M.run_data_usage_per_assignment_by_month, M.DATA_USAGE_PER_ASSIGNMENT_BY_MONTH_SQL),
     "revenue_by_perspective": (M.run_revenue_by_perspective, M.REVENUE_BY_PERSPECTIVE_SQL),
     "revenue_by_customer_attribute": (M.run_revenue_by_customer_attribute, M.REVENUE_BY_CUSTOMER_ATTRIBUTE_SQL),
+    "usage_duplicate_keys": (Q.run_usage_duplicate_keys, Q.USAGE_DUPLICATE_KEYS_SQL),
+    "invoice_line_audit": (Q.run_invoice_line_audit, Q.INVOICE_LINE_AUDIT_SQL),
+    "usage_missing_days": (Q.run_usage_missing_days, Q.USAGE_MISSING_DAYS_SQL),
+    "temporal_order_violations": (Q.run_temporal_order_violations, Q.TEMPORAL_ORDER_VIOLATIONS_SQL),
+    "assignment_range_overlaps": (Q.run_assignment_range_overlaps, Q.ASSIGNMENT_RANGE_OVERLAPS_SQL),
+    "invoice_month_sequence_gaps": (Q.run_invoice_month_sequence_gaps, Q.INVOICE_MONTH_SEQUENCE_GAPS_SQL),
+    "paid_invoice_payment_reconciliation": (Q.run_paid_invoice_payment_reconciliation, Q.PAID_INVOICE_PAYMENT_RECONCILIATION_SQL),
+    "usage_column_profile": (Q.run_usage_column_profile, Q.USAGE_COLUMN_PROFILE_SQL),
 }
