@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from subscriber_analytics.plans import kpis, measures as M, network_marts as N, quality as Q, risk as R, silver, utilities as U
+from subscriber_analytics.plans import checks as C, kpis, measures as M, network_marts as N, quality as Q, risk as R, silver, utilities as U
 
 CASES = {
     "arpu": (kpis.run_arpu, kpis.ARPU_SQL),
@@ -57,4 +57,12 @@ CASES = {
     "invoice_month_sequence_gaps": (Q.run_invoice_month_sequence_gaps, Q.INVOICE_MONTH_SEQUENCE_GAPS_SQL),
     "paid_invoice_payment_reconciliation": (Q.run_paid_invoice_payment_reconciliation, Q.PAID_INVOICE_PAYMENT_RECONCILIATION_SQL),
     "usage_column_profile": (Q.run_usage_column_profile, Q.USAGE_COLUMN_PROFILE_SQL),
+    "customer_validation_report": (C.run_customer_validation_report, C.CUSTOMER_VALIDATION_REPORT_SQL),
+    "customer_text_pattern_checks": (C.run_customer_text_pattern_checks, C.CUSTOMER_TEXT_PATTERN_CHECKS_SQL),
+    "outage_value_set_checks": (C.run_outage_value_set_checks, C.OUTAGE_VALUE_SET_CHECKS_SQL),
+    "source_column_checks": (C.run_source_column_checks, C.SOURCE_COLUMN_CHECKS_SQL),
+    "source_freshness": (C.run_source_freshness, C.SOURCE_FRESHNESS_SQL),
+    "usage_type_distribution_check": (C.run_usage_type_distribution_check, C.USAGE_TYPE_DISTRIBUTION_CHECK_SQL),
+    "usage_trend_check": (C.run_usage_trend_check, C.USAGE_TREND_CHECK_SQL),
+    "usage_daily_anomalies": (C.run_usage_daily_anomalies, C.USAGE_DAILY_ANOMALIES_SQL),
 }
