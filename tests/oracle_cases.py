@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from subscriber_analytics.plans import checks as C, kpis, measures as M, network_marts as N, quality as Q, risk as R, silver, utilities as U
+from subscriber_analytics.plans import checks as C, kpis, measures as M, network_marts as N, quality as Q, risk as R, series as S, silver, utilities as U
 
 CASES = {
     "arpu": (kpis.run_arpu, kpis.ARPU_SQL),
@@ -65,4 +65,9 @@ CASES = {
     "usage_type_distribution_check": (C.run_usage_type_distribution_check, C.USAGE_TYPE_DISTRIBUTION_CHECK_SQL),
     "usage_trend_check": (C.run_usage_trend_check, C.USAGE_TREND_CHECK_SQL),
     "usage_daily_anomalies": (C.run_usage_daily_anomalies, C.USAGE_DAILY_ANOMALIES_SQL),
+    "usage_moving_stdev_outliers": (S.run_usage_moving_stdev_outliers, S.USAGE_MOVING_STDEV_OUTLIERS_SQL),
+    "region_impact_zscore_outliers": (S.run_region_impact_zscore_outliers, S.REGION_IMPACT_ZSCORE_OUTLIERS_SQL),
+    "usage_deduplicate": (S.run_usage_deduplicate, S.USAGE_DEDUPLICATE_SQL),
+    "usage_type_pivot": (S.run_usage_type_pivot, S.USAGE_TYPE_PIVOT_SQL),
+    "top_outage_causes": (S.run_top_outage_causes, S.TOP_OUTAGE_CAUSES_SQL),
 }
