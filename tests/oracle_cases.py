@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from subscriber_analytics.plans import calendars as K, checks as C, kpis, measures as M, network_marts as N, quality as Q, risk as R, series as S, silver, utilities as U
+from subscriber_analytics.plans import calendars as K, checks as C, history as H, kpis, measures as M, network_marts as N, quality as Q, risk as R, series as S, silver, utilities as U
 
 CASES = {
     "arpu": (kpis.run_arpu, kpis.ARPU_SQL),
@@ -71,4 +71,7 @@ CASES = {
     "usage_type_pivot": (S.run_usage_type_pivot, S.USAGE_TYPE_PIVOT_SQL),
     "top_outage_causes": (S.run_top_outage_causes, S.TOP_OUTAGE_CAUSES_SQL),
     "ticket_date_enrichment": (K.run_ticket_date_enrichment, K.TICKET_DATE_ENRICHMENT_SQL),
+    "customer_history": (H.run_customer_history, H.CUSTOMER_HISTORY_SQL),
+    "customer_change_set": (H.run_customer_change_set, H.CUSTOMER_CHANGE_SET_SQL),
+    "customer_history_initial_load": (H.run_customer_history_initial_load, H.CUSTOMER_HISTORY_INITIAL_LOAD_SQL),
 }
