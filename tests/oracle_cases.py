@@ -2,7 +2,18 @@
 
 from __future__ import annotations
 
-from subscriber_analytics.plans import calendars as K, checks as C, history as H, kpis, measures as M, network_marts as N, quality as Q, risk as R, series as S, silver, utilities as U
+from subscriber_analytics.plans import calendars as K
+from subscriber_analytics.plans import checks as C
+from subscriber_analytics.plans import history as H
+from subscriber_analytics.plans import kpis
+from subscriber_analytics.plans import measures as M
+from subscriber_analytics.plans import network_marts as N
+from subscriber_analytics.plans import quality as Q
+from subscriber_analytics.plans import risk as R
+from subscriber_analytics.plans import series as S
+from subscriber_analytics.plans import silver
+from subscriber_analytics.plans import utilities as U
+from subscriber_analytics.streaming import jobs as J
 
 CASES = {
     "arpu": (kpis.run_arpu, kpis.ARPU_SQL),
@@ -74,4 +85,5 @@ CASES = {
     "customer_history": (H.run_customer_history, H.CUSTOMER_HISTORY_SQL),
     "customer_change_set": (H.run_customer_change_set, H.CUSTOMER_CHANGE_SET_SQL),
     "customer_history_initial_load": (H.run_customer_history_initial_load, H.CUSTOMER_HISTORY_INITIAL_LOAD_SQL),
+    "usage_incremental_merge": (J.run_usage_incremental_merge, J.USAGE_INCREMENTAL_MERGE_SQL),
 }
