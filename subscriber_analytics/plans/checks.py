@@ -346,3 +346,40 @@ def run_usage_daily_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 CHECKS = ("customer_validation_report", "customer_text_pattern_checks", "outage_value_set_checks",
           "source_column_checks", "source_freshness", "usage_type_distribution_check",
           "usage_trend_check", "usage_daily_anomalies")
+
+
+# ------------------------------------------------------ expectation suite
+SUITE_TABLES = ("crm_customers", "bil_invoices", "bil_invoice_items", "nwk_usage", "nwk_outages", "sup_tickets")
+
+
+def expectation_suite_other(tables: dict) -> DataFrame:
+    """Distinct-count and row-count bounds, cross-table row-count and set
+    equality, null proportions, constant columns, multi-column sums,
+    uniqueness within records and across tuples, casing and frequency."""
+    from subscriber_analytics.operators import expectations as X
+    cu, inv, items = tables["crm_customers"], tables["bil_invoices"], tables["bil_invoice_items"]
+    usage, outages, tickets = tables["nwk_usage"], tables["nwk_outages"], tables["sup_tickets"]
+    return X.suite([
+        X.distinct_count_between(cu, "crm_customers", "customer_id", lo=1),
+        X.distinct_count_between(outages, "nwk_outages", "region", hi=5),
+        X.row_count_between(usage, "nwk_usage", lo=1),
+        X.row_count_equal_other_table(items, "bil_invoice_items", inv, "bil_invoices", factor=2),
+        X.distinct_count_equal_other_table(items, "bil_invoice_items", "invoice_id", inv, "bil_invoices",
+                                           "invoice_id"),
+        X.distinct_values_equal_set(usage, "nwk_usage", "usage_type", ("Upload", "Download", "Total")),
+        X.null_proportion_between(cu, "crm_customers", "email", 0, 0.05),
+        X.null_proportion_between(tickets, "sup_tickets", "resolution_date", 0, 0.5),
+        X.column_is_constant(cu, "crm_customers", "country"),
+        X.multicolumn_sum_equal(inv, "bil_invoices", ["tax_amount", "discount_amount"], 0),
+        X.unique_within_record(cu, "crm_customers", ["address_line1", "address_line2"]),
+        X.compound_columns_unique(usage, "nwk_usage", ["assignment_id", "usage_date", "usage_type"]),
+        X.column_pair_greater(tickets, "sup_tickets", "resolution_date", "created_date", or_equal=True),
+        X.consistent_casing(cu, "crm_customers", "customer_segment"),
+        X.value_lengths_between(cu, "crm_customers", "zip_code", 5, 10),
+        X.values_in_set(outages, "nwk_outages", "outage_type", D.OUTAGE_TYPES),
+        X.most_common_value_in_set(usage, "nwk_usage", "usage_type", ("Total",)),
+    ])
+
+
+def run_expectation_suite_other(spark: SparkSession, base_dir: str) -> DataFrame:
+    return expectation_suite_other({t: read_source(spark, base_dir, t) for t in SUITE_TABLES})
