@@ -68,36 +68,41 @@ def exact_quantiles(values: DataFrame, value_col: str, qs, accuracy: int = 1_000
     ``v[floor(p)] + (p - floor(p)) * (v[ceil(p)] - v[floor(p)])`` over the
     sorted non-NULL values.  Output columns: ``q`` and ``value`` (NULL when
     the column has no values).
+
+    One sketch pass brackets every target rank, one pass counts the rows
+    below each bracket, and only the distinct values inside the brackets
+    are ordered, per bracket.
     """
+    qs = [float(q) for q in qs]
     v = values.select(F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull())
     # The bracket must cover the sketch's rank error plus two ranks on each
     # side; the row count is one scalar job.
     n_rows = max(v.count(), 1)
     margin = 3.0 / accuracy + 2.0 / n_rows
-    parts = []
+    bounds = []
     for q in qs:
-        lo_q, hi_q = max(0.0, q - margin), min(1.0, q + margin)
-        stats = v.agg(F.count(F.lit(1)).alias("n"),
-                      F.percentile_approx("v", lo_q, accuracy).alias("lo"),
-                      F.percentile_approx("v", hi_q, accuracy).alias("hi"))
-        stats = stats.select("n", "lo", "hi", (F.lit(q) * (F.col("n") - 1)).alias("p"))
-        tagged = with_scalars(v, stats)
-        below = tagged.agg(F.count(F.when(F.col("v") < F.col("lo"), 1)).alias("below"))
-        inside = (tagged.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-                  .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
-        # The bracket holds few distinct values, so one ordered window over it is cheap.
-        w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = with_scalars(with_scalars(inside, below), stats).withColumn(
-            "_cum", F.sum("c").over(w) + F.col("below"))
-        lo_rank = F.floor(F.col("p"))
-        hi_rank = F.ceil(F.col("p"))
-        picks = ranked.agg(
-            F.min(F.when(F.col("_cum") > lo_rank, F.col("v"))).alias("v_lo"),
-            F.min(F.when(F.col("_cum") > hi_rank, F.col("v"))).alias("v_hi"),
-            F.first("p", ignorenulls=True).alias("p"))
-        value = F.col("v_lo") + (F.col("p") - F.floor(F.col("p"))) * (F.col("v_hi") - F.col("v_lo"))
-        parts.append(picks.select(F.lit(float(q)).alias("q"), value.alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        bounds += [max(0.0, q - margin), min(1.0, q + margin)]
+    stats = v.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", bounds, accuracy).alias("b"))
+    lo = [F.col("b")[2 * i] for i in range(len(qs))]
+    hi = [F.col("b")[2 * i + 1] for i in range(len(qs))]
+    tagged = with_scalars(v, stats)
+    below = tagged.agg(*[F.count(F.when(F.col("v") < lo[i], 1)).alias(f"below{i}") for i in range(len(qs))])
+    hits = F.array_compact(F.array(*[F.when((F.col("v") >= lo[i]) & (F.col("v") <= hi[i]), F.lit(i))
+                                     for i in range(len(qs))]))
+    inside = (tagged.select("v", F.explode(hits).alias("i"))
+              .groupBy("i", "v").agg(F.count(F.lit(1)).alias("c")))
+    # Each bracket holds few distinct values, so this ordered window is small.
+    w = Window.partitionBy("i").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    params = with_scalars(below, stats.select("n"))
+    q_arr = F.array(*[F.lit(q) for q in qs])
+    below_arr = F.array(*[F.col(f"below{i}") for i in range(len(qs))])
+    ranked = with_scalars(inside, params).select(
+        "i", "v", (F.sum("c").over(w) + F.element_at(below_arr, F.col("i") + 1)).alias("_cum"),
+        (F.element_at(q_arr, F.col("i") + 1) * (F.col("n") - 1)).alias("p"))
+    picks = ranked.groupBy("i").agg(
+        F.min(F.when(F.col("_cum") > F.floor("p"), F.col("v"))).alias("v_lo"),
+        F.min(F.when(F.col("_cum") > F.ceil("p"), F.col("v"))).alias("v_hi"),
+        F.first("p").alias("p"))
+    value = F.col("v_lo") + (F.col("p") - F.floor(F.col("p"))) * (F.col("v_hi") - F.col("v_lo"))
+    wanted = values.sparkSession.createDataFrame([(i, q) for i, q in enumerate(qs)], "i int, q double")
+    return wanted.join(picks.select(F.col("i").cast("int"), value.alias("value")), "i", "left").select("q", "value")

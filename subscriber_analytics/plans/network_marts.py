@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subscriber_analytics.functions import domains as D
+from subscriber_analytics.operators.reshape import bounded_broadcast
 from subscriber_analytics.functions.exprs import (epoch_micros, floor_div, hours_diff, in_domain,
                                                   lit_date, minutes_diff, strict_greatest,
                                                   strict_least)
@@ -80,7 +81,7 @@ def service_context(star: dict) -> DataFrame:
     The service catalogue is of fixed size and broadcast; the customer join
     is a shuffle join on ``customer_key``.
     """
-    svc = F.broadcast(star["dimservice"].select("service_key", "service_type", "service_name",
+    svc = bounded_broadcast(star["dimservice"].select("service_key", "service_type", "service_name",
                                                 "monthly_cost"))
     cust = star["dimcustomer"].select("customer_key", "customer_segment", "customer_tier",
                                       "city", "state", "country")

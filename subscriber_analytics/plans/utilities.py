@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_analytics.functions import cleansing as C
-from subscriber_analytics.functions import dates as DT
+from subscriber_analytics.functions import cleansing as C, dates as DT
 from subscriber_analytics.functions.exprs import (days_diff, lit_date, lit_ts, months_diff,
                                                   weeks_diff, years_diff)
 from subscriber_analytics.functions.keys import customer_code, pipe_surrogate_key, surrogate_key
