@@ -154,24 +154,30 @@ def _check_row(df_agg: DataFrame, table: str, column: str, check: str) -> DataFr
 
 
 def source_column_checks(tables: dict) -> DataFrame:
+    """Stock column tests.  Row-local tests (not_null, accepted_values,
+    positive_values) of one table share a single scan and aggregate;
+    uniqueness and relationships each need one shuffle on their key."""
+    local: dict[str, list] = {}
+    for t, c in KEY_COLUMNS:
+        local.setdefault(t, []).append((c, "not_null", F.col(c).isNull()))
+    for t, c, values in ACCEPTED_VALUES:
+        local.setdefault(t, []).append((c, "accepted_values", F.col(c).isNotNull() & ~F.col(c).isin(list(values))))
+    for t, c in NON_NEGATIVE:
+        local.setdefault(t, []).append((c, "positive_values", F.col(c) < 0))
     parts = []
+    for t, checks_ in local.items():
+        agg = tables[t].agg(*[F.count(F.when(bad, 1)).alias(f"f{i}") for i, (_, _, bad) in enumerate(checks_)])
+        for i, (c, name, _) in enumerate(checks_):
+            parts.append(_check_row(agg.select(F.col(f"f{i}").alias("failures")), t, c, name))
     for t, c in KEY_COLUMNS:
-        parts.append(_check_row(tables[t].agg(F.count(F.when(F.col(c).isNull(), 1)).alias("failures")),
-                                t, c, "not_null"))
         dup = (tables[t].filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n"))
                .agg(F.count(F.when(F.col("n") > 1, 1)).alias("failures")))
         parts.append(_check_row(dup, t, c, "unique"))
-    for t, c, values in ACCEPTED_VALUES:
-        bad = F.col(c).isNotNull() & ~F.col(c).isin(list(values))
-        parts.append(_check_row(tables[t].agg(F.count(F.when(bad, 1)).alias("failures")), t, c, "accepted_values"))
     for t, c, parent, pc in RELATIONSHIPS:
         keys = tables[parent].select(F.col(pc).alias(c)).filter(F.col(c).isNotNull()).distinct()
         orphans = (tables[t].select(c).filter(F.col(c).isNotNull()).join(keys, c, "left_anti")
                    .agg(F.count(F.lit(1)).alias("failures")))
         parts.append(_check_row(orphans, t, c, "relationships"))
-    for t, c in NON_NEGATIVE:
-        parts.append(_check_row(tables[t].agg(F.count(F.when(F.col(c) < 0, 1)).alias("failures")),
-                                t, c, "positive_values"))
     return _union(parts)
 
 

@@ -170,34 +170,37 @@ def recurrence_flags(details: DataFrame, days: int = RECURRENCE_DAYS) -> DataFra
     count restricted to the row's own outage id is subtracted.  Streams are
     partitioned by cause, region and a 90-day bucket of the query time;
     start events that a query of the previous bucket can reach are copied
-    there.
+    there.  Each query event carries its whole row, so no join back is
+    needed.
     """
     horizon = days * 86_400
-    rows = details.withColumn("_rid", F.monotonically_increasing_id())
-    keyed = rows.filter(F.col("cause").isNotNull() & F.col("region").isNotNull())
-    starts = keyed.select("cause", "region", "outage_id",
-                          _epoch_seconds("start_time").alias("t"))
-    starts = starts.withColumn("_b", floor_div(F.col("t"), _BUCKET_SECONDS))
-    prev = floor_div(F.col("t") - F.lit(horizon), _BUCKET_SECONDS)
-    starts = starts.select("*", F.explode(F.array_distinct(F.array(F.col("_b"), prev))).alias("bucket")).drop("_b")
-    starts = starts.select("cause", "region", "outage_id", "t", "bucket",
-                           F.lit(1).alias("is_start"), F.lit(None).cast("long").alias("_rid"))
-    queries = keyed.select("cause", "region", "outage_id", _epoch_seconds("end_time").alias("t"), "_rid")
+    cols = details.columns
+    keyed_cond = F.col("cause").isNotNull() & F.col("region").isNotNull()
+    keyed = details.filter(keyed_cond)
+    row_type = F.struct(*[F.col(c) for c in cols])
+    starts = keyed.select("cause", "region", "outage_id", _epoch_seconds("start_time").alias("t"))
+    first_bucket = floor_div(F.col("t"), _BUCKET_SECONDS)
+    reach_bucket = floor_div(F.col("t") - F.lit(horizon), _BUCKET_SECONDS)
+    starts = starts.select("cause", "region", "outage_id", "t",
+                           F.explode(F.array_distinct(F.array(first_bucket, reach_bucket))).alias("bucket"),
+                           F.lit(1).alias("is_start"))
+    queries = keyed.select("cause", "region", "outage_id", _epoch_seconds("end_time").alias("t"),
+                           row_type.alias("_row"))
     queries = queries.select("cause", "region", "outage_id", "t",
                              floor_div(F.col("t"), _BUCKET_SECONDS).alias("bucket"),
-                             F.lit(0).alias("is_start"), "_rid")
-    stream = starts.unionByName(queries)
+                             F.lit(0).alias("is_start"), "_row")
+    stream = queries.unionByName(starts, allowMissingColumns=True)
     frame = (Window.partitionBy("cause", "region", "bucket").orderBy("t")
              .rangeBetween(0, horizon))
     own = (Window.partitionBy("cause", "region", "bucket", "outage_id").orderBy("t")
            .rangeBetween(0, horizon))
     counted = stream.select(
-        "_rid", "is_start",
+        "_row", "is_start",
         F.sum("is_start").over(frame).alias("_all"), F.sum("is_start").over(own).alias("_own"))
     hits = (counted.filter(F.col("is_start") == 0)
-            .select("_rid", ((F.col("_all") - F.col("_own")) > 0).alias("recurs")))
-    return (rows.join(hits, "_rid", "left")
-            .withColumn("recurs", F.coalesce(F.col("recurs"), F.lit(False))).drop("_rid"))
+            .select("_row.*", ((F.col("_all") - F.col("_own")) > 0).alias("recurs")))
+    unkeyed = details.filter(~F.coalesce(keyed_cond, F.lit(False))).withColumn("recurs", F.lit(False))
+    return hits.unionByName(unkeyed)
 
 
 def outage_resolution_effectiveness(details: DataFrame) -> DataFrame:
