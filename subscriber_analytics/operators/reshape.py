@@ -46,7 +46,7 @@ def pivot_sum(df: DataFrame, group_cols, pivot_col: str, values, value_col: str,
     return df.groupBy(*group_cols).agg(*aggs)
 
 
-def union_relations(relations, names=None, source_column_name: str = "_dbt_source_relation") -> DataFrame:
+def union_relations(relations, names=None, source_column_name: str = "_source_relation") -> DataFrame:
     """Stack tables by column name.
 
     Output columns are the first table's columns, then each later table's
