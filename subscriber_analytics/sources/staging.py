@@ -56,22 +56,24 @@ def write_dimension(df: DataFrame, path: str, unique_key: str,
 
 
 def write_fact(df: DataFrame, path: str, partition_by=None, cluster_by=None,
-               dist_key: str | None = None, files_per_partition: int = 4) -> DataFrame:
+               dist_key: str | None = None, num_partitions: int | None = None) -> DataFrame:
     """Write a fact partitioned by ``partition_by`` and clustered within files.
 
-    Rows are shuffled by the partition columns plus a hash bucket of
-    ``dist_key`` (or of the cluster keys), so each output partition is
-    written by ``files_per_partition`` tasks: a month holding a third of the
-    rows is still spread over several writers, and no task opens a file in
-    every partition.
+    Rows are range-partitioned on the partition columns followed by
+    ``dist_key`` (or the first cluster key).  Range bounds come from a
+    sample, so each writer task gets about the same number of rows: a month
+    holding a third of the data is split over a third of the tasks, and
+    each task writes into one or two partition folders only.  The number of
+    tasks defaults to ``spark.sql.shuffle.partitions``, which the cluster
+    sizes to the data.
     """
     partition_by = list(partition_by or [])
     cluster_by = list(cluster_by or [])
     out = df
+    spread = dist_key or (cluster_by[0] if cluster_by else df.columns[0])
     if partition_by:
-        spread = [dist_key] if dist_key else (cluster_by or df.columns[:1])
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(files_per_partition))
-        out = out.repartition(*[F.col(c) for c in partition_by], bucket)
+        n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartitionByRange(n, *[F.col(c) for c in partition_by], F.col(spread))
     elif dist_key:
         out = out.repartition(dist_key)
     if cluster_by:
