@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from subscriber_analytics.functions.exprs import (ColumnOrName, col, days_diff, epoch_micros,
+from subscriber_analytics.functions.exprs import (ColumnOrName, col, days_diff, epoch_micros, to_ts_value,
                                                   floor_div, lit_date, lit_ts, months_diff,
                                                   week_start_sunday, years_diff)
 
@@ -94,3 +94,48 @@ def from_unixtimestamp(epoch: ColumnOrName, unit: str = "seconds") -> Column:
 def is_weekend(d: ColumnOrName) -> Column:
     """Saturday or Sunday."""
     return F.dayofweek(col(d)).isin(1, 7)
+
+
+_SPINE_UNITS = {"day": "DAY", "hour": "HOUR", "week": "WEEK", "month": "MONTH", "year": "YEAR"}
+
+
+def date_spine(spark, datepart: str, start_date, end_date, inclusive: bool = False):
+    """One row per ``datepart`` from ``start_date``, end exclusive unless
+    ``inclusive``.  Reversed bounds give no rows.  The row count is computed
+    from the bounds on the driver, so no data is read."""
+    start, end = to_ts_value(start_date), to_ts_value(end_date)
+    if datepart in ("month", "year"):
+        months = (end.year - start.year) * 12 + end.month - start.month
+        steps = months if datepart == "month" else months // 12
+    else:
+        seconds = {"day": 86400, "hour": 3600, "week": 7 * 86400}[datepart]
+        steps = int((end - start).total_seconds() // seconds)
+    if inclusive:
+        steps += 1
+    steps = max(steps, 0)
+    value = F.timestamp_add(_SPINE_UNITS[datepart], F.col("id"), lit_ts(start))
+    out = spark.range(steps).select(value.alias(f"date_{datepart}"))
+    if datepart != "hour":
+        out = out.select(F.to_date(f"date_{datepart}").alias(f"date_{datepart}"))
+    if not inclusive:
+        out = out.filter(F.col(f"date_{datepart}") < F.lit(end).cast(out.schema[0].dataType))
+    return out
+
+
+def round_timestamp(ts: ColumnOrName) -> Column:
+    """Nearest midnight; noon rounds up."""
+    return F.date_trunc("day", F.timestamp_add("HOUR", F.lit(12), col(ts))).cast("timestamp_ntz")
+
+
+def n_days_ago(n: int, d: ColumnOrName) -> Column:
+    return F.date_sub(F.to_date(col(d)), n)
+
+
+def n_days_away(n: int, d: ColumnOrName) -> Column:
+    return F.date_add(F.to_date(col(d)), n)
+
+
+def periods_since(d: ColumnOrName, as_of, period: str = "day") -> Column:
+    """Period boundaries crossed from ``d`` to ``as_of``."""
+    a = lit_date(as_of) if not isinstance(as_of, Column) else as_of
+    return {"day": days_diff, "month": months_diff, "year": years_diff}[period](d, a)

@@ -178,3 +178,50 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     to a shuffle join, which AQE may still turn into a broadcast at run time.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def select_except(df: DataFrame, exclude=(), prefix: str = "", suffix: str = "") -> DataFrame:
+    """All columns except a case-blind list, optionally renamed with a prefix and suffix."""
+    drop = {c.lower() for c in exclude}
+    return df.select(*[F.col(c).alias(f"{prefix}{c}{suffix}") for c in df.columns if c.lower() not in drop])
+
+
+# Earth radius in miles used by the great-circle distance, and miles per kilometre factor.
+EARTH_RADIUS_MILES = 3961.0
+KM_PER_MILE = 1.60934
+
+
+def haversine_distance(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName,
+                       unit: str = "mi") -> Column:
+    """Great-circle distance in miles (``mi``) or kilometres (``km``)."""
+    p1, p2 = F.radians(col(lat1)), F.radians(col(lat2))
+    dlat = p2 - p1
+    dlon = F.radians(col(lon2)) - F.radians(col(lon1))
+    a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
+    miles = 2 * EARTH_RADIUS_MILES * F.asin(F.sqrt(a))
+    return miles * KM_PER_MILE if unit == "km" else miles
+
+
+def generate_series(spark, upper_bound: int) -> DataFrame:
+    """Table of ``generated_number`` 1..n; n must be positive."""
+    if upper_bound < 1:
+        raise ValueError("upper_bound must be positive")
+    return spark.range(1, upper_bound + 1).select(F.col("id").alias("generated_number"))
+
+
+def union_by_pattern(spark, table_pattern: str, database: str | None = None, exclude: str | None = None,
+                     source_column_name: str = "_source_relation") -> DataFrame:
+    """Union by name of the catalogue tables whose names match a case-blind
+    ``LIKE`` pattern (``%`` and ``_``), minus an optional exclusion pattern."""
+    import fnmatch
+
+    def to_glob(p):
+        return p.lower().replace("%", "*").replace("_", "?")
+
+    names = sorted(t.name for t in spark.catalog.listTables(database)
+                   if fnmatch.fnmatchcase(t.name.lower(), to_glob(table_pattern))
+                   and not (exclude and fnmatch.fnmatchcase(t.name.lower(), to_glob(exclude))))
+    if not names:
+        raise ValueError(f"no table matches {table_pattern!r}")
+    qualified = [f"{database}.{n}" if database else n for n in names]
+    return union_relations([spark.table(q) for q in qualified], names=names, source_column_name=source_column_name)
