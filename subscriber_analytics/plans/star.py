@@ -79,7 +79,9 @@ def dim_date(spark: SparkSession, start=STAR_CALENDAR_START, end=STAR_CALENDAR_E
 def star_dimcustomer(customers: DataFrame, accounts: DataFrame, as_of=AS_OF) -> DataFrame:
     """Current version of each valid customer with its lowest valid account."""
     a = lit_date(as_of)
-    current = latest_per_key(customers, "customer_id")
+    # Free-text notes are not part of the dimension; leaving them out keeps
+    # the de-duplication shuffle narrow.
+    current = latest_per_key(customers.drop("note"), "customer_id")
     keep = (in_domain("customer_segment", D.CUSTOMER_SEGMENTS)
             & in_domain("customer_tier", D.CUSTOMER_TIERS)
             & in_domain("status", STAR_CUSTOMER_STATUSES)
@@ -124,7 +126,11 @@ def star_dimcampaign(campaigns: DataFrame) -> DataFrame:
         "target_audience", "conversion_goal", "start_date", "end_date", "budget")
 
 
-def _tickets(tickets: DataFrame) -> DataFrame:
+def _tickets(tickets: DataFrame, keep_text: bool = True) -> DataFrame:
+    """Latest version of each valid ticket.  Without ``keep_text`` the long
+    description is blanked before de-duplication, so it is never shuffled."""
+    if not keep_text:
+        tickets = tickets.withColumn("description", F.lit(None).cast("string"))
     return silver.dim_support_ticket(latest_per_key(tickets, "ticket_id"), unresolved_only=False)
 
 
@@ -138,7 +144,7 @@ def star_fact_invoice(invoices: DataFrame, items: DataFrame, payments: DataFrame
     Lines and payments are reduced per invoice before the join, so each
     join is one-to-one on the invoice id.
     """
-    inv = silver.valid_invoices(latest_per_key(invoices, "invoice_id"))
+    inv = silver.valid_invoices(latest_per_key(invoices.drop("note"), "invoice_id"))
     lines = (items.filter(F.col("invoice_id").isNotNull()).dropDuplicates()
              .groupBy("invoice_id")
              .agg(F.count(F.lit(1)).alias("line_count"), F.sum("line_total").alias("lines_total")))
@@ -156,7 +162,7 @@ def star_fact_invoice(invoices: DataFrame, items: DataFrame, payments: DataFrame
 
 def star_factserviceassignment(assignments: DataFrame) -> DataFrame:
     keep = F.col("service_id").isNotNull() & F.col("customer_id").isNotNull()
-    asg = latest_per_key(assignments, "assignment_id").filter(keep)
+    asg = latest_per_key(assignments.drop("note"), "assignment_id").filter(keep)
     return asg.select(
         "assignment_id", "service_id", "customer_id",
         id_key("customer_id").alias("customer_key"), id_key("service_id").alias("service_key"),
@@ -175,7 +181,7 @@ def star_fact_campaign_target(targets: DataFrame) -> DataFrame:
 
 
 def star_factsupportticket(tickets: DataFrame) -> DataFrame:
-    t = _tickets(tickets)
+    t = _tickets(tickets, keep_text=False)
     return t.select(
         "ticket_id", "customer_id", id_key("customer_id").alias("customer_key"), "ticket_key",
         date_key("created_date", None).alias("created_date_key"),
