@@ -434,3 +434,41 @@ def run_fact_support_interaction(spark: SparkSession, base_dir: str) -> DataFram
 
 def run_fact_campaign_response(spark: SparkSession, base_dir: str) -> DataFrame:
     return fact_campaign_response(read_source(spark, base_dir, "mkt_campaign_targets"))
+
+
+# ------------------------------------------- dimensions of optional sources
+def dim_opportunity(opportunities: DataFrame) -> DataFrame:
+    """Valid sales opportunities: known stage, amount >= 0, probability in
+    [0, 1] and a close date; keyed by the hash of the id."""
+    keep = (F.col("opportunity_id").isNotNull() & in_domain("stage", D.OPPORTUNITY_STAGES)
+            & (F.col("amount") >= 0) & F.col("probability_of_close").between(0, 1)
+            & F.col("close_date").isNotNull())
+    return opportunities.filter(F.coalesce(keep, F.lit(False))).select(
+        id_key("opportunity_id").alias("opportunity_sk"), "opportunity_id", "account_id", "stage",
+        "pipeline_stage", "amount", "probability_of_close", "close_date", "assigned_sales_rep", "next_step")
+
+
+def dim_knowledge_article(articles: DataFrame) -> DataFrame:
+    """Valid knowledge articles with a trimmed title.  The key is the first
+    15 hex digits of the id's MD5 read as a non-negative long."""
+    keep = (F.col("kb_article_id").isNotNull() & in_domain("category", D.ARTICLE_CATEGORIES)
+            & F.col("last_updated").isNotNull())
+    key = F.conv(F.substring(id_key("kb_article_id"), 1, 15), 16, 10).cast("long")
+    return articles.filter(F.coalesce(keep, F.lit(False))).select(
+        key.alias("kb_article_key"), "kb_article_id", F.trim("title").alias("title"), "content", "category",
+        "article_author", "version_number", "external_link", "last_updated")
+
+
+def dim_equipment(equipment: DataFrame) -> DataFrame:
+    """Network equipment with a hashed surrogate key."""
+    return equipment.select(id_key("equipment_id").alias("equipment_sk"), *equipment.columns)
+
+
+def unknown_member(spark: SparkSession, dimension_name: str, key_column: str, key_value: str = "-1") -> DataFrame:
+    """The placeholder row a dimension carries for unmatched facts; add it
+    with ``unionByName(..., allowMissingColumns=True)``."""
+    return spark.createDataFrame(
+        [(key_value, "Unknown", "Not Available", "UNKNOWN", dt.date(1900, 1, 1), dt.date(9999, 12, 31), True,
+          "SYSTEM", dimension_name)],
+        f"{key_column} string, name string, description string, status string, valid_from date, "
+        "valid_to date, is_current boolean, created_by string, dimension_name string")
