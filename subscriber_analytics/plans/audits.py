@@ -26,8 +26,19 @@ TOLERANCE = 0.01
 
 
 def _count(df: DataFrame, audit: str, check: str, bad) -> DataFrame:
-    return df.agg(F.count(F.when(F.coalesce(bad, F.lit(False)), 1)).alias("failures")).select(
-        F.lit(audit).alias("audit"), F.lit(check).alias("check_name"), F.col("failures").cast("long"))
+    return _counts(df, audit, {check: bad})
+
+
+def _counts(df: DataFrame, audit: str, checks: dict) -> DataFrame:
+    """Failure counts of several checks over one table in a single aggregate,
+    returned as one row per check."""
+    names = list(checks)
+    agg = df.agg(*[F.count(F.when(F.coalesce(checks[n], F.lit(False)), 1)).alias(f"c{i}")
+                   for i, n in enumerate(names)])
+    pairs = F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(f"c{i}").cast("long").alias("failures"))
+                      for i, n in enumerate(names)])
+    return agg.select(F.explode(pairs).alias("p")).select(
+        F.lit(audit).alias("audit"), "p.check_name", "p.failures")
 
 
 def audit_kpi_formulas(arpu: DataFrame, retention: DataFrame, cac: DataFrame, adoption: DataFrame,
@@ -89,17 +100,15 @@ def audit_risk_scores(scores: DataFrame, as_of=AS_OF) -> DataFrame:
     s = F.col("churn_risk_score")
     level = risk.risk_level(s)
     comps = ["network_incident_score", "support_ticket_score", "usage_decline_score", "service_quality_score"]
-    parts = [
-        _count(scores, "risk_scores", "score_range", ~s.between(0, 100)),
-        _count(scores, "risk_scores", "level_matches_score", F.col("risk_level") != level),
-        _count(scores, "risk_scores", "component_above_composite", F.greatest(*[F.col(c) for c in comps]) > s),
-        _count(scores, "risk_scores", "unplanned_above_total", F.col("unplanned_outages") > F.col("outage_count")),
-        _count(scores, "risk_scores", "scored_month", F.col("analysis_month") != F.add_months(F.trunc(a, "month"), -1)),
-        _count(scores, "risk_scores", "decline_without_drop",
-               (F.col("usage_decline_score") > 0)
-               & (F.col("prev_month_usage").isNull() | (F.col("monthly_usage") >= F.col("prev_month_usage")))),
-    ]
-    return reduce(lambda x, y: x.unionByName(y), parts)
+    return _counts(scores, "risk_scores", {
+        "score_range": ~s.between(0, 100),
+        "level_matches_score": F.col("risk_level") != level,
+        "component_above_composite": F.greatest(*[F.col(c) for c in comps]) > s,
+        "unplanned_above_total": F.col("unplanned_outages") > F.col("outage_count"),
+        "scored_month": F.col("analysis_month") != F.add_months(F.trunc(a, "month"), -1),
+        "decline_without_drop": (F.col("usage_decline_score") > 0)
+        & (F.col("prev_month_usage").isNull() | (F.col("monthly_usage") >= F.col("prev_month_usage"))),
+    })
 
 
 def audit_alerts(alerts: DataFrame, as_of=AS_OF) -> DataFrame:
@@ -111,21 +120,17 @@ def audit_alerts(alerts: DataFrame, as_of=AS_OF) -> DataFrame:
                 .when((level == "Critical") | ((level == "High") & (change > 15)), "High Priority")
                 .when(level == "High", "Medium Priority")
                 .when((level == "Medium") & (rev > 500), "Low Priority").otherwise("Monitor"))
-    parts = [
-        _count(alerts, "alerts", "low_risk_included", level == "Low"),
-        _count(alerts, "alerts", "severity_matches_rules", F.col("alert_severity") != expected),
-        _count(alerts, "alerts", "critical_priority_floor",
-               (F.col("alert_severity") == "Immediate Action Required") & (F.col("contact_priority") < 70)),
-        _count(alerts, "alerts", "missing_action",
-               F.col("primary_action").isNull() | F.col("secondary_action").isNull()),
-        _count(alerts, "alerts", "revenue_at_risk_range", F.col("revenue_at_risk") <= 0),
-        _count(alerts, "alerts", "contact_within_a_week",
-               F.col("recommended_contact_date") > F.date_add(a, 7)),
-        _count(alerts, "alerts", "contact_in_past", F.col("recommended_contact_date") < a),
-        _count(alerts, "alerts", "high_value_priority",
-               F.col("customer_tier").isin("Gold", "Platinum") & (F.col("contact_priority") < 20)),
-    ]
-    return reduce(lambda x, y: x.unionByName(y), parts)
+    return _counts(alerts, "alerts", {
+        "low_risk_included": level == "Low",
+        "severity_matches_rules": F.col("alert_severity") != expected,
+        "critical_priority_floor": (F.col("alert_severity") == "Immediate Action Required")
+        & (F.col("contact_priority") < 70),
+        "missing_action": F.col("primary_action").isNull() | F.col("secondary_action").isNull(),
+        "revenue_at_risk_range": F.col("revenue_at_risk") <= 0,
+        "contact_within_a_week": F.col("recommended_contact_date") > F.date_add(a, 7),
+        "contact_in_past": F.col("recommended_contact_date") < a,
+        "high_value_priority": F.col("customer_tier").isin("Gold", "Platinum") & (F.col("contact_priority") < 20),
+    })
 
 
 def kpi_audits(kpi_tables: dict, as_of=AS_OF) -> DataFrame:
@@ -152,7 +157,7 @@ def kpi_tables(spark: SparkSession, base_dir: str, as_of=AS_OF) -> dict:
         "lifetime_value": kpis.lifetime_value(src("crm_customers"), src("bil_invoices"), as_of),
         "acquisition_cost": kpis.acquisition_cost(src("mkt_campaigns"), src("mkt_campaign_targets")),
         "adoption": kpis.service_adoption(src("prv_services"), src("crm_customers"), src("prv_service_assignments")),
-        "churn_risk": risk.network_churn_risk_score(star, as_of),
+        "churn_risk": history.filter(F.col("analysis_month") == F.add_months(F.trunc(lit_date(as_of), "month"), -1)),
         "alerts": risk.early_warning_alerts(history, star, as_of),
     }
 
