@@ -193,23 +193,32 @@ PROFILE_COLUMNS = ("data_consumed", "usage_peak", "usage_cost")
 
 
 def column_profile(df: DataFrame, columns) -> DataFrame:
-    """Exact statistics per numeric column, one row each."""
-    parts = []
-    for c in columns:
+    """Exact statistics per numeric column, one row each.
+
+    The moments and counts of every column come from one aggregate (one
+    scan); each column's median and 95th percentile come from
+    :func:`exact_quantiles`.
+    """
+    aggs = [F.count(F.lit(1)).alias("row_count")]
+    for i, c in enumerate(columns):
         v = F.col(c).cast("double")
-        stats = df.agg(
-            F.count(F.lit(1)).alias("row_count"), F.count(F.when(F.col(c).isNull(), 1)).alias("null_count"),
-            F.count_distinct(c).alias("distinct_count"), F.count(c).alias("_nn"),
-            F.min(v).alias("min_value"), F.max(v).alias("max_value"), F.sum(v).alias("sum_value"),
-            F.avg(v).alias("mean_value"), F.stddev_samp(v).alias("stddev_value"))
+        aggs += [F.count(F.when(F.col(c).isNull(), 1)).alias(f"null_count{i}"),
+                 F.count_distinct(c).alias(f"distinct_count{i}"), F.count(c).alias(f"nn{i}"),
+                 F.min(v).alias(f"min_value{i}"), F.max(v).alias(f"max_value{i}"), F.sum(v).alias(f"sum_value{i}"),
+                 F.avg(v).alias(f"mean_value{i}"), F.stddev_samp(v).alias(f"stddev_value{i}")]
+    stats = df.agg(*aggs)
+    parts = []
+    for i, c in enumerate(columns):
         q = exact_quantiles(df, c, (0.5, 0.95))
         qrow = q.agg(F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("median_value"),
                      F.max(F.when(F.col("q") == 0.95, F.col("value"))).alias("p95_value"))
+        nn = F.col(f"nn{i}")
         parts.append(with_scalars(stats, qrow).select(
-            F.lit(c).alias("column_name"), "row_count", "null_count",
-            F.when(F.col("_nn") > 0, F.col("distinct_count")).alias("distinct_count"),
-            F.try_divide(F.col("distinct_count").cast("double"), F.col("_nn")).alias("unique_proportion"),
-            "min_value", "max_value", "sum_value", "mean_value", "stddev_value",
+            F.lit(c).alias("column_name"), "row_count", F.col(f"null_count{i}").alias("null_count"),
+            F.when(nn > 0, F.col(f"distinct_count{i}")).alias("distinct_count"),
+            F.try_divide(F.col(f"distinct_count{i}").cast("double"), nn).alias("unique_proportion"),
+            *[F.col(f"{m}{i}").alias(m) for m in ("min_value", "max_value", "sum_value", "mean_value",
+                                                  "stddev_value")],
             "median_value", "p95_value"))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
