@@ -150,7 +150,8 @@ def kpi_tables(spark: SparkSession, base_dir: str, as_of=AS_OF) -> dict:
         return read_source(spark, base_dir, n)
 
     star = star_from_dir(spark, base_dir, as_of)
-    history = risk.network_churn_risk_score(star, as_of, history=True)
+    history = risk.network_churn_risk_score(star, as_of, history=True,
+                                            peak_reads=risk.validated_reads(spark, base_dir))
     return {
         "arpu": kpis.arpu(src("bil_invoices")),
         "retention": kpis.retention_rate(src("prv_service_assignments")),
