@@ -77,9 +77,12 @@ class _Strings:
         self.begin = np.repeat(begin, pieces) + nth * FRAGMENT_STARTS
         self.count = np.minimum(np.repeat(count, pieces) - nth * FRAGMENT_STARTS, FRAGMENT_STARTS)
         self.row = np.searchsorted(offsets, self.begin, side="right") - 1
+        self.hash = self.name(data, self.begin, self.begin + self.count + self.length - 1)
+
+    def name(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of fragments by their bytes and length."""
         sums = self.long.sums(self.long.bytes[data])
-        self.hash = mix(self.long.slices(sums, self.begin, self.begin + self.count + self.length - 1)
-                        + self.count.astype(np.uint64))
+        return mix(self.long.slices(sums, start, end) + (end - start).astype(np.uint64))
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -183,25 +186,29 @@ def remove_shared_substrings(docs: DataFrame, id_col: str = "doc_id", text_col:
                 raw, begin = data.tobytes(), strings.begin[order]
                 end = begin + strings.count[order] + length - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(strings.least[begin].view(np.int64)), pa.array(strings.hash[order].view(np.int64)),
+                    [pa.array((strings.least[begin] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                      pa.array([raw[s:e] for s, e in zip(begin.tolist(), end.tolist())], pa.binary()),
-                     pa.array(doc[order])], names=["phrase", "hash", "fragment", "doc"])
+                     pa.array(doc[order])], names=["phrase", "fragment", "doc"])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        strings = _Strings(length)
+
         def lot(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-            rows = pa.Table.from_batches(parts).combine_chunks()
-            doc = rows.column("doc").to_numpy()
-            bits = first_holders(rows.column("fragment").to_pylist(), doc, length)
+            rows = pa.Table.from_batches(parts)
+            doc, fragments = rows.column("doc").to_numpy(), rows.column("fragment").to_pylist()
+            bits = first_holders(fragments, doc, length)
+            size = np.fromiter(map(len, fragments), dtype=np.int64, count=len(fragments))
+            end = np.cumsum(size)
+            name = strings.name(np.frombuffer(b"".join(fragments), dtype=np.uint8), end - size, end)
             tell = np.flatnonzero(bits)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(doc[tell]), rows.column("hash").take(pa.array(tell)).combine_chunks(),
-                 pa.array(bits[tell].view(np.int64))], names=["doc", "hash", "starts"])
+            return pa.RecordBatch.from_arrays([pa.array(doc[tell]), pa.array(name[tell].view(np.int64)),
+                                               pa.array(bits[tell].view(np.int64))], names=["doc", "hash", "starts"])
 
         held, size = [], 0
         for batch in batches:
             phrase = batch.column(0).to_numpy()
             ends = np.append(np.flatnonzero(phrase[1:] != phrase[:-1]) + 1, len(phrase))
-            sizes = np.cumsum(pc.binary_length(batch.column(2)).to_numpy().astype(np.int64))
+            sizes = np.cumsum(pc.binary_length(batch.column(1)).to_numpy().astype(np.int64))
             begin = 0
             if held and held[-1].column(0)[-1].as_py() != phrase[0] and size >= LOT_BYTES:
                 yield lot(held)
@@ -217,8 +224,8 @@ def remove_shared_substrings(docs: DataFrame, id_col: str = "doc_id", text_col:
         if held:
             yield lot(held)
 
-    first = (texts.mapInArrow(cut, "phrase long, hash long, fragment binary, doc long")
-             .repartition("phrase").groupBy("phrase", "hash", "fragment").agg(F.min("doc").alias("doc"))
+    first = (texts.mapInArrow(cut, "phrase int, fragment binary, doc long")
+             .repartition("phrase").groupBy("phrase", "fragment").agg(F.min("doc").alias("doc"))
              .sortWithinPartitions("phrase")
              .mapInArrow(judge, "doc long, hash long, starts long")
              .groupBy(F.col("doc").alias("_first_doc")).agg(F.collect_list(F.struct("hash", "starts")).alias(FIRST)))
