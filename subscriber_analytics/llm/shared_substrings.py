@@ -38,8 +38,11 @@ PHRASE_BYTES = 20
 SKETCH_BITS = 28
 # Starts in one fragment: its answer is a bit for each, in one 64-bit number.
 FRAGMENT_STARTS = 62
-# Fragment bytes ordered together; all fragments of a phrase stay in one lot.
-LOT_BYTES = 1 << 20
+# Fragment bytes ordered together, few enough for the arrays to stay in cache; all
+# fragments of a phrase stay in one lot.
+LOT_BYTES = 1 << 16
+# Text bytes looked at together: the arrays behind them take about 100 times as much.
+BLOCK_BYTES = 1 << 20
 # Stands between fragments; no UTF-8 text contains this byte.
 GAP = 0xFF
 FIRST = "_first_strings"
@@ -164,7 +167,7 @@ def remove_shared_substrings(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def phrases(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         strings = _Strings(length)
-        for _, offsets, data in text_blocks(batch.column(1)):
+        for _, offsets, data in text_blocks(batch.column(1), BLOCK_BYTES):
             strings.read(offsets, data)
             yield strings.counted
 
@@ -174,7 +177,7 @@ def remove_shared_substrings(docs: DataFrame, id_col: str = "doc_id", text_col:
         strings = _Strings(length)
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for row, offsets, data in text_blocks(batch.column(1)):
+            for row, offsets, data in text_blocks(batch.column(1), BLOCK_BYTES):
                 strings.read(offsets, data)
                 strings.fragments(sketch.value, sketch_bits, offsets, data)
                 if not len(strings.begin):
@@ -235,7 +238,7 @@ def remove_shared_substrings(docs: DataFrame, id_col: str = "doc_id", text_col:
         known = batch.column(id_at).is_valid().to_numpy(zero_copy_only=False)
         firsts = batch.column(first_at)
         n_bytes, n_removed, n_spans, kept = [], [], [], []
-        for row, offsets, data in text_blocks(batch.column(text_at)):
+        for row, offsets, data in text_blocks(batch.column(text_at), BLOCK_BYTES):
             strings.read(offsets, data)
             strings.fragments(sketch.value, sketch_bits, offsets, data)
             rows = len(offsets) - 1
