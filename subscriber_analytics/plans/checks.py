@@ -269,7 +269,8 @@ def usage_trend_check(usage: DataFrame, as_of=AS_OF, direction: str = "increasin
     monthly = (usage.filter(F.col("usage_date") >= F.add_months(a, -6))
                .groupBy(F.trunc("usage_date", "month").alias("m"))
                .agg(F.avg(F.col("data_consumed").cast("double")).alias("y")))
-    x = F.unix_date(F.col("m")).cast("double") * 86400.0
+    # A month without amounts has no mean and takes no part in the correlation.
+    x = F.when(F.col("y").isNotNull(), F.unix_date(F.col("m")).cast("double") * 86400.0)
     stats = monthly.agg(F.count(F.lit(1)).alias("month_count"),
                         F.covar_samp(x, F.col("y")).alias("cov"),
                         F.stddev_samp(x).alias("sx"), F.stddev_samp("y").alias("sy"))
@@ -285,7 +286,7 @@ USAGE_TREND_CHECK_SQL = """
 WITH m AS (SELECT date_trunc('month', usage_date)::DATE AS m, avg(data_consumed::DOUBLE) AS y
            FROM nwk_usage WHERE usage_date >= DATE '2024-01-01' GROUP BY 1),
 s AS (SELECT count(*) AS month_count,
-        covar_samp(epoch(m::TIMESTAMP), y) / nullif(stddev_samp(epoch(m::TIMESTAMP)) * stddev_samp(y), 0) AS correlation FROM m)
+        covar_samp(epoch(m::TIMESTAMP), y) / nullif(stddev_samp(epoch(m::TIMESTAMP)) FILTER (WHERE y IS NOT NULL) * stddev_samp(y), 0) AS correlation FROM m)
 SELECT 'increasing' AS expected_trend, month_count, correlation,
   CASE WHEN correlation > 0.5 THEN 'PASS' ELSE 'FAIL' END AS test_result FROM s
 """

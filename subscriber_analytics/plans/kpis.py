@@ -135,18 +135,14 @@ def lifetime_value(customers: DataFrame, invoices: DataFrame, as_of=AS_OF) -> Da
 
 
 CUSTOMER_LIFETIME_VALUE_SQL = """
-WITH j AS (
-  SELECT c.customer_id, c.created_at, sum(i.total_amount) AS total_revenue
-  FROM crm_customers c LEFT JOIN bil_invoices i ON c.customer_id = i.customer_id
-  GROUP BY c.customer_id, c.created_at),
-a AS (
-  SELECT *, CAST((year(DATE '2024-07-01') - year(created_at)) * 12
-                 + month(DATE '2024-07-01') - month(created_at) AS BIGINT) AS customer_age_months
-  FROM j WHERE created_at IS NOT NULL)
-SELECT customer_id,
-       CASE WHEN total_revenue = 0 THEN 0.0 ELSE CAST(total_revenue AS DOUBLE) / customer_age_months * 24 END AS lifetime_value,
-       CAST(total_revenue AS DECIMAL(28,2)) AS total_revenue, customer_age_months
-FROM a WHERE customer_age_months > 0
+WITH paid AS (SELECT customer_id, sum(total_amount) AS amount FROM bil_invoices GROUP BY ALL)
+SELECT customer_id, if(revenue = 0, 0.0, revenue::DOUBLE / age * 24) AS lifetime_value,
+       revenue::DECIMAL(28,2) AS total_revenue, age AS customer_age_months
+FROM (SELECT c.customer_id, any_value(amount) * count(*) AS revenue,
+             date_diff('month', c.created_at::DATE, DATE '2024-07-01') AS age
+      FROM crm_customers c LEFT JOIN paid ON paid.customer_id = c.customer_id
+      GROUP BY c.customer_id, c.created_at)
+WHERE age > 0
 """
 
 
@@ -183,17 +179,12 @@ def acquisition_cost(campaigns: DataFrame, targets: DataFrame, corrected: bool =
 
 
 CUSTOMER_ACQUISITION_COST_SQL = """
-WITH j AS (
-  SELECT c.budget, t.customer_id, t.response_flag
-  FROM mkt_campaigns c LEFT JOIN mkt_campaign_targets t ON c.campaign_id = t.campaign_id),
-a AS (
-  SELECT sum(budget) AS total_budget,
-         count(DISTINCT CASE WHEN response_flag THEN customer_id END) AS acquired_customers
-  FROM j)
-SELECT CAST(total_budget AS DECIMAL(28,2)) AS total_budget, acquired_customers,
-       CASE WHEN acquired_customers = 0 THEN NULL ELSE CAST(total_budget AS DOUBLE) / acquired_customers END
-         AS customer_acquisition_cost
-FROM a
+SELECT *, total_budget::DOUBLE / nullif(acquired_customers, 0) AS customer_acquisition_cost
+FROM (SELECT sum(budget * greatest(1, coalesce(n, 0)))::DECIMAL(28,2) AS total_budget
+      FROM mkt_campaigns LEFT JOIN (SELECT campaign_id, count(*) AS n FROM mkt_campaign_targets GROUP BY ALL)
+      USING (campaign_id)),
+     (SELECT count(DISTINCT customer_id) AS acquired_customers FROM mkt_campaign_targets
+      WHERE response_flag AND campaign_id IN (SELECT campaign_id FROM mkt_campaigns))
 """
 
 
@@ -225,15 +216,13 @@ def service_adoption(services: DataFrame, customers: DataFrame, assignments: Dat
 
 
 SERVICE_ADOPTION_RATE_SQL = """
-WITH total AS (SELECT count(DISTINCT customer_id) AS total_customers FROM crm_customers WHERE status = 'Active'),
-using_ AS (SELECT service_id, count(DISTINCT customer_id) AS n FROM prv_service_assignments
-           WHERE status = 'Active' GROUP BY service_id),
-cat AS (SELECT DISTINCT service_id, service_name FROM prv_services)
-SELECT cat.service_id, cat.service_name, total.total_customers,
-       CAST(coalesce(using_.n, 0) AS BIGINT) AS customers_using_service,
-       CASE WHEN total.total_customers = 0 THEN 0.0 ELSE coalesce(using_.n, 0)::DOUBLE / total.total_customers END AS adoption_rate,
+SELECT *, if(total_customers = 0, 0.0, customers_using_service::DOUBLE / total_customers) AS adoption_rate,
        '2023-01-01' AS period_start, '2023-12-31' AS period_end
-FROM cat LEFT JOIN using_ ON cat.service_id = using_.service_id CROSS JOIN total
+FROM (SELECT s.service_id, s.service_name,
+             (SELECT count(DISTINCT customer_id) FROM crm_customers WHERE status = 'Active') AS total_customers,
+             count(DISTINCT a.customer_id) AS customers_using_service
+      FROM prv_services s LEFT JOIN prv_service_assignments a ON a.service_id = s.service_id AND a.status = 'Active'
+      GROUP BY s.service_id, s.service_name)
 """
 
 

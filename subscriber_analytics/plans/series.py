@@ -73,7 +73,7 @@ FROM r, s WHERE abs((total_impacted - mu) / nullif(sd, 0)) > 3
 """
 
 
-def monthly_active_assignments_approx(usage: DataFrame, tickets: DataFrame, rsd: float = 0.01) -> DataFrame:
+def monthly_active_assignments_approx(usage: DataFrame, tickets: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimates of distinct active assignments and ticket
     customers per month (relative standard error ``rsd``).  Each sketch has a
     fixed size, so months of any volume cost the same memory."""

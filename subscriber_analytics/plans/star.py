@@ -85,11 +85,11 @@ def star_dimcustomer(customers: DataFrame, accounts: DataFrame, as_of=AS_OF) ->
     keep = (in_domain("customer_segment", D.CUSTOMER_SEGMENTS)
             & in_domain("customer_tier", D.CUSTOMER_TIERS)
             & in_domain("status", STAR_CUSTOMER_STATUSES)
-            & (F.col("start_date") <= a)
-            & (F.col("email").isNull() | F.col("email").like(silver.EMAIL_LIKE))
-            & (F.col("phone").isNull() | full_match("phone", silver.PHONE_DASHED))
-            & (F.col("zip_code").isNull() | full_match("zip_code", silver.ZIP_US))
-            & (F.col("country").isNull() | full_match("country", silver.COUNTRY_ISO2)))
+            & (F.col("start_date") <= a))
+    # A malformed contact field is unknown; the customer stays.
+    contact = {"email": F.col("email").like(silver.EMAIL_LIKE), "phone": full_match("phone", silver.PHONE_DASHED),
+               "zip_code": full_match("zip_code", silver.ZIP_US),
+               "country": full_match("country", silver.COUNTRY_ISO2)}
     acc_ok = ((F.col("account_type").isNull() | F.col("account_type").isin(list(D.ACCOUNT_TYPES)))
               & (F.col("creation_date").isNull() | (F.col("creation_date") <= a)))
     first_account = (accounts.filter(F.col("customer_id").isNotNull() & F.col("account_id").isNotNull()
@@ -99,7 +99,7 @@ def star_dimcustomer(customers: DataFrame, accounts: DataFrame, as_of=AS_OF) ->
                                          "account_balance", "billing_address",
                                          "shipping_address")).alias("acc"))
                      .select("customer_id", "acc.*"))
-    valid = current.filter(F.coalesce(keep, F.lit(False)))
+    valid = current.filter(keep).withColumns({c: F.when(ok, F.col(c)) for c, ok in contact.items()})
     return valid.join(first_account, "customer_id", "left").select(
         id_key("customer_id").alias("customer_key"), "customer_id",
         F.trim("first_name").alias("first_name"), F.trim("middle_name").alias("middle_name"),

@@ -12,10 +12,9 @@ the same tables as an uninterrupted run.
   outage; the result is updated additively for the groups a batch adds to.
 * Open-ticket backlog per priority: state holds the latest record of every
   ticket (upserted by id); the result is re-aggregated from that state.
-* Daily usage totals: repeated usage ids are dropped by Spark's streaming
-  de-duplication, whose state expires 60 days after arrival; totals per
-  (date, assignment) are merged additively and only touched dates are
-  re-aggregated.
+* Daily usage totals: state holds the earliest read of every usage id, so
+  each id counts once however far apart its reads arrive; the result is
+  re-aggregated from that state.
 * Incremental usage merge: a batch job that upserts rows newer than the
   stored high-water mark into a month-partitioned table.
 """
@@ -26,11 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from subscriber_analytics.functions.exprs import lit_ts
 from subscriber_analytics.sources.schemas import bronze_schema
 from subscriber_analytics.streaming.tables import VersionedTable, stream_into
 
-USAGE_LATENESS = "60 days"
-
 
 def read_arrivals(spark: SparkSession, landing_glob: str, source: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the parquet files under ``landing_glob`` with the source's schema."""
@@ -138,50 +136,37 @@ def ticket_open_backlog_result(spark: SparkSession, output_base: str) -> DataFra
 
 
 # ------------------------------------------------------------------ usage
-USAGE_KEYS = ("usage_date", "assignment_id")
+USAGE_FIELDS = ("created_at", "usage_date", "assignment_id", "data_consumed")
 
 
-def _usage_step(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
-    added = batch.groupBy(*USAGE_KEYS).agg(
-        F.count(F.lit(1)).alias("reads"), F.sum("data_consumed").cast("decimal(28,2)").alias("volume"))
-    if previous is None:
-        return added
-    j = _null_safe_join(previous.alias("p"), added.alias("a"), USAGE_KEYS, "full_outer")
-    a, p = F.col("a.volume"), F.col("p.volume")
-    volume = F.when(a.isNull(), p).when(p.isNull(), a).otherwise(a + p).cast("decimal(28,2)")
-    return j.select(*[F.coalesce(F.col(f"p.{k}"), F.col(f"a.{k}")).alias(k) for k in USAGE_KEYS],
-                    (F.coalesce(F.col("p.reads"), F.lit(0)) + F.coalesce(F.col("a.reads"), F.lit(0))).alias("reads"),
-                    volume.alias("volume"))
+def _usage_first(df: DataFrame) -> DataFrame:
+    """The earliest read of every usage id; missing values sort last."""
+    ranked = [part for c in USAGE_FIELDS for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    first = df.groupBy("usage_id").agg(F.min(F.struct(*ranked)).alias("r"))
+    return first.select("usage_id", *[F.col(f"r.{c}").alias(c) for c in USAGE_FIELDS])
 
 
-def _usage_daily(state: DataFrame) -> DataFrame:
-    return state.groupBy("usage_date").agg(
-        F.sum("reads").cast("long").alias("reads"),
-        F.count("assignment_id").cast("long").alias("assignments"),
-        F.sum("volume").cast("decimal(28,2)").alias("total_volume"))
+def _usage_step(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
+    rows = (batch.filter(F.col("usage_id").isNotNull() & F.col("usage_date").isNotNull())
+            .select("usage_id", *USAGE_FIELDS))
+    return _usage_first(rows if previous is None else previous.unionByName(rows))
 
 
 def _usage_derive(batch: DataFrame, state: DataFrame, previous: DataFrame | None) -> DataFrame:
-    touched = batch.select("usage_date").distinct()
-    fresh = _usage_daily(state.join(touched, "usage_date", "left_semi"))
-    if previous is None:
-        return fresh
-    return previous.join(touched, "usage_date", "left_anti").unionByName(fresh)
+    return state.groupBy("usage_date").agg(
+        F.count(F.lit(1)).alias("reads"), F.count_distinct("assignment_id").alias("assignments"),
+        F.sum("data_consumed").cast("decimal(28,2)").alias("total_volume"))
 
 
 def start_usage_daily_totals(spark: SparkSession, landing_glob: str, output_base: str,
                              checkpoint: str, trigger_once: bool = True):
-    """Daily usage totals; repeated usage ids within 60 days of arrival are dropped."""
+    """Daily usage totals in which every usage id counts once, however late its reads arrive.
+
+    The state keeps the earliest read of each id, so a repeat is recognised
+    after any time, and reads without a creation time count too.
+    """
     stream = read_arrivals(spark, landing_glob, "nwk_usage")
-    # Reads without a creation time sort first in arrival order, so they are
-    # stamped with the earliest time; a later stamp would move the watermark.
-    arrived = F.coalesce(F.col("created_at"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")) \
-        .cast(T.TimestampType())
-    unique = (stream.filter(F.col("usage_id").isNotNull() & F.col("usage_date").isNotNull())
-              .withColumn("_arrived", arrived)
-              .withWatermark("_arrived", USAGE_LATENESS)
-              .dropDuplicatesWithinWatermark(["usage_id"]))
-    return stream_into(unique, VersionedTable(spark, f"{output_base}/state"), _usage_step, checkpoint,
+    return stream_into(stream, VersionedTable(spark, f"{output_base}/state"), _usage_step, checkpoint,
                        VersionedTable(spark, f"{output_base}/result"), _usage_derive, trigger_once)
 
 
@@ -209,7 +194,7 @@ def incremental_usage_merge(spark: SparkSession, source: DataFrame, target_base:
 
     A row replaces the stored one when its ``updated_at`` is later, or equal
     with a later ``created_at``.  Only the usage months that the new rows
-    or their replaced versions live in are rewritten.  The table and the
+    or their replaced versions live in are merged again.  The table and the
     new mark are written as the next numbered snapshot pair, the mark last,
     so a stopped run is redone in full by the next one.
     """
@@ -221,7 +206,7 @@ def incremental_usage_merge(spark: SparkSession, source: DataFrame, target_base:
     run = (runs[-1] + 1) if runs else 1
     rows = source.filter(F.col("usage_id").isNotNull())
     if mark_value is not None:
-        rows = rows.filter(F.col("created_at") > F.lit(mark_value))
+        rows = rows.filter(F.col("created_at") > lit_ts(mark_value))
     if until is not None:
         in_range = F.col("created_at") <= F.lit(until).cast("timestamp_ntz")
         if mark_value is None:
