@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Text bytes looked at together; a longer document forms a block of its own.
-BLOCK_BYTES = 2 << 20
+# The arrays behind a block take up to 100 times as much.
+BLOCK_BYTES = 1 << 20
 
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
