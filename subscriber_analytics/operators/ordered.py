@@ -106,3 +106,38 @@ def exact_quantiles(values: DataFrame, value_col: str, qs, accuracy: int = 1_000
     value = F.col("v_lo") + (F.col("p") - F.floor(F.col("p"))) * (F.col("v_hi") - F.col("v_lo"))
     wanted = values.sparkSession.createDataFrame([(i, q) for i, q in enumerate(qs)], "i int, q double")
     return wanted.join(picks.select(F.col("i").cast("int"), value.alias("value")), "i", "left").select("q", "value")
+
+
+def grouped_quantiles(df: DataFrame, group_cols, value_col: str, quantiles: dict, bucket_width: float) -> DataFrame:
+    """Exact continuous percentiles per group: the group columns plus one double
+    column per entry of ``quantiles`` (name to fraction).  NULL values are skipped;
+    groups without values have no row.
+
+    Values are counted first.  Running totals over buckets of ``bucket_width``
+    find the bucket that holds each wanted rank, and only those buckets are
+    ordered value by value, so a huge group is never sorted in one task.
+    """
+    group = F.struct(*[F.col(c) for c in group_cols]).alias("_g")
+    counts = (df.filter(F.col(value_col).isNotNull()).groupBy(group, F.col(value_col).alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_b", F.floor(F.col("_v").cast("double") / bucket_width)))
+    whole = Window.partitionBy("_g")
+    buckets = (counts.groupBy("_g", "_b").agg(F.sum("_c").alias("_in"))
+               .withColumn("_before", F.sum("_in").over(whole.orderBy("_b")) - F.col("_in"))
+               .withColumn("_n", F.sum("_in").over(whole)))
+    wanted = []
+    for name, q in quantiles.items():
+        at = F.lit(float(q)) * (F.col("_n") - 1)
+        part = at - F.floor(at)
+        wanted += [F.struct(F.lit(name).alias("q"), F.floor(at).alias("rank"), (1 - part).alias("weight")),
+                   F.struct(F.lit(name).alias("q"), F.ceil(at).alias("rank"), part.alias("weight"))]
+    hits = (buckets.select("_g", "_b", "_before", "_in", F.explode(F.array(*wanted)).alias("_w"))
+            .filter((F.col("_w.rank") >= F.col("_before")) & (F.col("_w.rank") < F.col("_before") + F.col("_in")))
+            .groupBy("_g", "_b", "_before").agg(F.collect_list("_w").alias("_ws")))
+    inside = counts.join(hits, ["_g", "_b"]).withColumn(
+        "_to", F.col("_before") + F.sum("_c").over(Window.partitionBy("_g", "_b").orderBy("_v")))
+    picked = (inside.select("_g", "_v", "_c", "_to", F.explode("_ws").alias("_w"))
+              .filter((F.col("_w.rank") < F.col("_to")) & (F.col("_w.rank") >= F.col("_to") - F.col("_c"))))
+    value = F.col("_v").cast("double") * F.col("_w.weight")
+    out = picked.groupBy("_g").agg(*[F.sum(F.when(F.col("_w.q") == n, value)).alias(n) for n in quantiles])
+    return out.select("_g.*", *quantiles)

@@ -166,20 +166,6 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn(key, F.lit(1)).join(right, key).drop(key)
 
 
-# Largest row count a lookup table may have to be broadcast.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The count runs on the lookup table alone (a catalogue or calendar).
-    Beyond the limit the table is returned unmarked and the join falls back
-    to a shuffle join, which AQE may still turn into a broadcast at run time.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def select_except(df: DataFrame, exclude=(), prefix: str = "", suffix: str = "") -> DataFrame:
     """All columns except a case-blind list, optionally renamed with a prefix and suffix."""
     drop = {c.lower() for c in exclude}

@@ -66,17 +66,16 @@ UNION ALL SELECT '*', 'min_count', too_few, CASE WHEN too_few = 0 THEN 'PASS' EL
 def customer_text_pattern_checks(customers: DataFrame) -> DataFrame:
     """Failing rows per text-shape expectation; NULL passes every one."""
     seg = F.col("customer_segment")
-    mixed = (customers.filter(seg.isNotNull()).groupBy(F.lower(seg).alias("_low"))
-             .agg(F.count_distinct(seg).alias("_forms")).filter(F.col("_forms") > 1).select("_low"))
-    tagged = customers.withColumn("_low", F.lower(seg))
-    flagged = tagged.join(mixed.withColumn("_mixed", F.lit(True)), "_low", "left")
-    stats = flagged.agg(
+    # Counted per segment text first, so mixed casings are found on a handful of rows.
+    forms = (customers.filter(seg.isNotNull()).groupBy(seg).agg(F.count(F.lit(1)).alias("n"))
+             .groupBy(F.lower(seg)).agg(F.count(F.lit(1)).alias("forms"), F.sum("n").alias("n")))
+    casing = forms.agg(F.coalesce(F.sum(F.when(F.col("forms") > 1, F.col("n"))), F.lit(0)).alias("segment_casing"))
+    stats = with_scalars(customers.agg(
         F.count(F.when(~F.length("zip_code").isin(5, 10), 1)).alias("zip_length"),
         F.count(F.when(~F.col("email").rlike(EMAIL_FORMAT), 1)).alias("email_regex"),
         F.count(F.when(~F.col("phone").like("___-___-____"), 1)).alias("phone_like"),
         F.count(F.when(F.col("email").like("%@localhost%"), 1)).alias("email_not_localhost"),
-        F.count(F.when(~full_match("country", "[A-Z]{2}"), 1)).alias("country_two_capitals"),
-        F.count(F.when(F.col("_mixed") & seg.isNotNull(), 1)).alias("segment_casing"))
+        F.count(F.when(~full_match("country", "[A-Z]{2}"), 1)).alias("country_two_capitals")), casing)
     names = ["zip_length", "email_regex", "phone_like", "email_not_localhost", "country_two_capitals",
              "segment_casing"]
     return _union([stats.select(F.lit(n).alias("expectation"), F.col(n).cast("long").alias("failures"))

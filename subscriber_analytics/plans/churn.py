@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.functions.exprs import lit_date
-from subscriber_analytics.operators.reshape import bounded_broadcast
 from subscriber_analytics.plans.customer_marts import customer_360, daily_usage_per_assignment
 from subscriber_analytics.plans.star import star_from_dir
 from subscriber_analytics.session import AS_OF, input_tag, work_dir
@@ -49,7 +48,7 @@ def churn_features(c360: DataFrame, star: dict, as_of=AS_OF) -> DataFrame:
         F.count(F.when(F.col("status") == "Overdue", 1)).alias("overdue_invoices"),
         F.max(d).alias("_last_invoice"))
     asg = star["factserviceassignment"].join(
-        bounded_broadcast(star["dimservice"].select("service_key", "service_type", "monthly_cost")), "service_key", "left")
+        star["dimservice"].select("service_key", "service_type", "monthly_cost"), "service_key", "left")
     st = F.col("status")
     tenure = F.datediff(F.coalesce(F.col("end_date"), a), F.col("start_date"))
     services = asg.groupBy("customer_key").agg(

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.functions.exprs import lit_date
-from subscriber_analytics.operators.reshape import bounded_broadcast
 from subscriber_analytics.plans.star import star_from_dir
 from subscriber_analytics.session import AS_OF
 
@@ -47,11 +46,8 @@ def customer_revenue(fact_invoice: DataFrame, as_of=AS_OF) -> DataFrame:
 
 
 def customer_services(assignments: DataFrame, services: DataFrame) -> DataFrame:
-    """Service counts, cost and sorted type list per customer.
-
-    The service dimension is the fixed-size catalogue, so it is broadcast.
-    """
-    svc = bounded_broadcast(services.select("service_key", "monthly_cost", "service_type"))
+    """Service counts, cost and sorted type list per customer."""
+    svc = services.select("service_key", "monthly_cost", "service_type")
     j = assignments.filter(F.col("start_date_key").isNotNull()).join(svc, "service_key")
     return j.groupBy("customer_key").agg(
         F.count_distinct("service_key").alias("total_services"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.functions.exprs import lit_date, months_diff, to_date_value
-from subscriber_analytics.operators.reshape import bounded_broadcast, with_scalars
+from subscriber_analytics.operators.reshape import with_scalars
 from subscriber_analytics.session import AS_OF
 from subscriber_analytics.sources.bronze import read_source
 
@@ -168,7 +168,7 @@ def acquisition_cost(campaigns: DataFrame, targets: DataFrame, corrected: bool =
               .agg(F.sum(F.col("budget") * weight).cast(REVENUE).alias("total_budget")))
     known = camp.select("campaign_id").filter(F.col("campaign_id").isNotNull()).distinct()
     acquired = (targets.filter(F.col("response_flag") & F.col("customer_id").isNotNull())
-                .join(bounded_broadcast(known), "campaign_id", "left_semi")
+                .join(known, "campaign_id", "left_semi")
                 .agg(F.count_distinct("customer_id").alias("acquired_customers")))
     out = with_scalars(budget, acquired)
     return out.select(

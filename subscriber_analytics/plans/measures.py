@@ -28,7 +28,7 @@ def measure_invoices(invoices: DataFrame) -> DataFrame:
     repeated rows count again."""
     keep = (F.col("invoice_id").isNotNull() & (F.col("total_amount") >= 0) & (F.col("tax_amount") >= 0)
             & full_match("currency_code", "[A-Z]{3}") & in_domain("status", D.INVOICE_STATUSES))
-    return invoices.filter(F.coalesce(keep, F.lit(False)))
+    return invoices.filter(keep)
 
 
 _INVOICES_SQL = """

@@ -11,12 +11,10 @@ metered link holds a third of all reads), so outages, reads and
 assignments are each aggregated to the assignment (or month) first and
 only the small summaries are joined.
 
-The 30-day recurrence test is a range self-join in SQL.  Here it is a
-windowed count over a time-sorted stream of start events partitioned by
-cause, region and a 90-day bucket; start events are copied into the
-previous bucket when they fall within 30 days of its end, so every window
-sees all candidates without pairing rows, and no single (cause, region)
-lands in one task.
+The recurrence test is a range self-join in SQL.  Here running windows over
+a time-sorted stream of starts and ends find the next outage, partitioned by
+cause, region and a 90-day bucket, so no rows are paired and no single
+(cause, region) lands in one task.
 """
 
 from __future__ import annotations
@@ -27,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subscriber_analytics.functions import domains as D
-from subscriber_analytics.operators.reshape import bounded_broadcast
 from subscriber_analytics.functions.exprs import (epoch_micros, floor_div, hours_diff, in_domain,
                                                   lit_date, minutes_diff, strict_greatest,
                                                   strict_least)
@@ -39,7 +36,8 @@ from subscriber_analytics.sources.bronze import read_source
 
 MEDIAN_ACCURACY = 100_000
 RECURRENCE_DAYS = 30
-_BUCKET_SECONDS = 90 * 86_400
+_DAY_MICROS = 86_400_000_000
+_BUCKET_MICROS = 90 * _DAY_MICROS
 
 
 # ------------------------------------------------------------ outage sets
@@ -64,7 +62,7 @@ def raw_outage_set(outages: DataFrame, as_of=AS_OF) -> DataFrame:
             & (F.col("start_time") >= F.add_months(lit_date(as_of), -24).cast("timestamp_ntz")))
     cols = ["outage_id", "assignment_id", "start_time", "end_time", "outage_type", "region",
             "impacted_customers_count", "cause", "resolution"]
-    return _with_outage_parts(outages.filter(F.coalesce(keep, F.lit(False))).select(*cols))
+    return _with_outage_parts(outages.filter(keep).select(*cols))
 
 
 def star_outage_details(fact_outage: DataFrame, as_of=AS_OF) -> DataFrame:
@@ -78,11 +76,8 @@ def star_outage_details(fact_outage: DataFrame, as_of=AS_OF) -> DataFrame:
 def service_context(star: dict) -> DataFrame:
     """Assignment with its customer and service attributes (inner joins).
 
-    The service catalogue is of fixed size and broadcast; the customer join
-    is a shuffle join on ``customer_key``.
     """
-    svc = bounded_broadcast(star["dimservice"].select("service_key", "service_type", "service_name",
-                                                "monthly_cost"))
+    svc = star["dimservice"].select("service_key", "service_type", "service_name", "monthly_cost")
     cust = star["dimcustomer"].select("customer_key", "customer_segment", "customer_tier",
                                       "city", "state", "country")
     asg = star["factserviceassignment"].filter(F.col("start_date_key").isNotNull()).select(
@@ -157,50 +152,77 @@ def run_outage_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------ resolution effectiveness
-def _epoch_seconds(c) -> F.Column:
-    return floor_div(epoch_micros(c), 1_000_000)
+def next_other_outage(details: DataFrame, max_days: int = RECURRENCE_DAYS) -> DataFrame:
+    """Add ``wait_days``: fractional days from each row's end to the next start of
+    another outage (different id) of the same cause and region, when that is at
+    most ``max_days`` (90 or fewer) away; NULL otherwise.
+
+    Starts and ends form one stream per cause, region and 90-day bucket, read
+    from late to early.  Running windows remember the nearest later start and
+    the nearest one whose id differs from it, so the work grows linearly with
+    the rows.  Starts that an end of the previous bucket can reach are copied
+    there, and each end carries its whole row, so no join back is needed.
+    """
+    if max_days * _DAY_MICROS > _BUCKET_MICROS:
+        raise ValueError("max_days must not exceed 90")
+    keyed_cond = F.col("cause").isNotNull() & F.col("region").isNotNull()
+    keyed = details.filter(keyed_cond)
+    starts = keyed.select("cause", "region", "outage_id", epoch_micros("start_time").alias("t"))
+    buckets = F.array_distinct(F.array(floor_div(F.col("t"), _BUCKET_MICROS),
+                                       floor_div(F.col("t") - max_days * _DAY_MICROS, _BUCKET_MICROS)))
+    starts = starts.select("*", F.explode(buckets).alias("bucket"), F.lit(True).alias("is_start"))
+    ends = keyed.select("cause", "region", "outage_id", epoch_micros("end_time").alias("t"),
+                        F.struct(*[F.col(c) for c in details.columns]).alias("_row"))
+    ends = ends.withColumn("bucket", floor_div(F.col("t"), _BUCKET_MICROS)).withColumn("is_start", F.lit(False))
+    late_first = Window.partitionBy("cause", "region", "bucket").orderBy(F.col("t").desc(), F.col("is_start").desc())
+    nearest = F.last(F.when(F.col("is_start"), F.struct("outage_id", "t")), ignorenulls=True)
+    stream = ends.unionByName(starts, allowMissingColumns=True).withColumn(
+        "_near", nearest.over(late_first.rowsBetween(Window.unboundedPreceding, -1)))
+    same_id = F.col("_near.outage_id").eqNullSafe(F.col("outage_id"))
+    stream = stream.withColumn("_other", F.last(F.when(F.col("is_start") & ~same_id, F.col("_near.t")), ignorenulls=True)
+                               .over(late_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    wait = F.when(same_id, F.col("_other")).otherwise(F.col("_near.t")) - F.col("t")
+    found = stream.filter(~F.col("is_start")).select(
+        "_row.*", F.when(wait <= max_days * _DAY_MICROS, wait / F.lit(float(_DAY_MICROS))).alias("wait_days"))
+    return found.unionByName(details.filter(~keyed_cond).withColumn("wait_days", F.lit(None).cast("double")))
 
 
 def recurrence_flags(details: DataFrame, days: int = RECURRENCE_DAYS) -> DataFrame:
     """Add ``recurs``: another outage (different id) of the same cause and
-    region starts between this row's end and end + ``days``, inclusive.
-
-    Start events and end queries form one stream ordered by time.  For each
-    query, a range frame counts start events in [end, end + days]; the same
-    count restricted to the row's own outage id is subtracted.  Streams are
-    partitioned by cause, region and a 90-day bucket of the query time;
-    start events that a query of the previous bucket can reach are copied
-    there.  Each query event carries its whole row, so no join back is
-    needed.
-    """
-    horizon = days * 86_400
-    cols = details.columns
-    keyed_cond = F.col("cause").isNotNull() & F.col("region").isNotNull()
-    keyed = details.filter(keyed_cond)
-    row_type = F.struct(*[F.col(c) for c in cols])
-    starts = keyed.select("cause", "region", "outage_id", _epoch_seconds("start_time").alias("t"))
-    first_bucket = floor_div(F.col("t"), _BUCKET_SECONDS)
-    reach_bucket = floor_div(F.col("t") - F.lit(horizon), _BUCKET_SECONDS)
-    starts = starts.select("cause", "region", "outage_id", "t",
-                           F.explode(F.array_distinct(F.array(first_bucket, reach_bucket))).alias("bucket"),
-                           F.lit(1).alias("is_start"))
-    queries = keyed.select("cause", "region", "outage_id", _epoch_seconds("end_time").alias("t"),
-                           row_type.alias("_row"))
-    queries = queries.select("cause", "region", "outage_id", "t",
-                             floor_div(F.col("t"), _BUCKET_SECONDS).alias("bucket"),
-                             F.lit(0).alias("is_start"), "_row")
-    stream = queries.unionByName(starts, allowMissingColumns=True)
-    frame = (Window.partitionBy("cause", "region", "bucket").orderBy("t")
-             .rangeBetween(0, horizon))
-    own = (Window.partitionBy("cause", "region", "bucket", "outage_id").orderBy("t")
-           .rangeBetween(0, horizon))
-    counted = stream.select(
-        "_row", "is_start",
-        F.sum("is_start").over(frame).alias("_all"), F.sum("is_start").over(own).alias("_own"))
-    hits = (counted.filter(F.col("is_start") == 0)
-            .select("_row.*", ((F.col("_all") - F.col("_own")) > 0).alias("recurs")))
-    unkeyed = details.filter(~F.coalesce(keyed_cond, F.lit(False))).withColumn("recurs", F.lit(False))
-    return hits.unionByName(unkeyed)
+    region starts between this row's end and end + ``days``, inclusive."""
+    return (next_other_outage(details, days).withColumn("recurs", F.col("wait_days").isNotNull())
+            .drop("wait_days"))
+
+
+# Days within which a following outage counts as a recurrence.
+RECURRENCE_WINDOWS = (7, 30, 90)
+
+
+def outage_recurrence_by_region(details: DataFrame, windows=RECURRENCE_WINDOWS) -> DataFrame:
+    """Per region and cause: distinct outages, and how many of them are followed
+    by another outage of the group within each window of days."""
+    per_outage = (next_other_outage(details, max(windows)).groupBy("region", "cause", "outage_id")
+                  .agg(F.min("wait_days").alias("wait")))
+    counts = per_outage.groupBy("region", "cause").agg(
+        F.count(F.lit(1)).alias("outages"),
+        *[F.count(F.when(F.col("wait") <= d, 1)).alias(f"recurring_{d}d") for d in windows])
+    return counts.select("*", *[(F.col(f"recurring_{d}d") / F.col("outages")).alias(f"share_{d}d") for d in windows])
+
+
+OUTAGE_RECURRENCE_BY_REGION_SQL = _OUTAGE_SET_SQL + """,
+f AS (SELECT s.region, s.cause, s.outage_id,
+  (SELECT min(n.start_time) FROM s n WHERE n.cause = s.cause AND n.region = s.region
+     AND n.outage_id <> s.outage_id AND n.start_time >= s.end_time) - s.end_time AS wait FROM s),
+c AS (SELECT region, cause, count(DISTINCT outage_id) AS outages,
+  count(DISTINCT outage_id) FILTER (WHERE wait <= INTERVAL 7 DAY) AS recurring_7d,
+  count(DISTINCT outage_id) FILTER (WHERE wait <= INTERVAL 30 DAY) AS recurring_30d,
+  count(DISTINCT outage_id) FILTER (WHERE wait <= INTERVAL 90 DAY) AS recurring_90d FROM f GROUP BY region, cause)
+SELECT *, recurring_7d / outages AS share_7d, recurring_30d / outages AS share_30d, recurring_90d / outages AS share_90d FROM c
+"""
+
+
+def run_outage_recurrence_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outage_recurrence_by_region(raw_outage_set(read_source(spark, base_dir, "nwk_outages")))
 
 
 def outage_resolution_effectiveness(details: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def dim_customer(customers: DataFrame, accounts: DataFrame, as_of=AS_OF) -> Data
             & _nullable("country", full_match("country", COUNTRY_ISO2))
             & _nullable("account_type", F.col("account_type").isin(list(D.ACCOUNT_TYPES)))
             & _nullable("creation_date", F.col("creation_date") <= a))
-    return j.filter(F.coalesce(keep, F.lit(False))).select(
+    return j.filter(keep).select(
         surrogate_key("customer_id").alias("customer_sk"), "customer_id",
         F.trim("first_name").alias("first_name"), F.trim("middle_name").alias("middle_name"),
         F.trim("last_name").alias("last_name"), "email", "phone", "date_of_birth",
@@ -99,7 +99,7 @@ def dim_service(services: DataFrame) -> DataFrame:
     """Valid catalogue services with a hashed key and a trimmed name."""
     keep = (F.col("service_id").isNotNull() & in_domain("service_type", D.SERVICE_TYPES)
             & (F.col("monthly_cost") >= 0) & F.col("active_flag").isNotNull())
-    return services.filter(F.coalesce(keep, F.lit(False))).select(
+    return services.filter(keep).select(
         id_key("service_id").alias("service_sk"), "service_id",
         F.trim("service_name").alias("service_name"), "service_type", "description",
         "monthly_cost", "active_flag", "provisioning_team")
@@ -133,7 +133,7 @@ def dim_campaign(campaigns: DataFrame) -> DataFrame:
     """
     keep = (F.col("campaign_id").isNotNull() & in_domain("campaign_type", D.CAMPAIGN_TYPES)
             & (F.col("start_date") <= F.col("end_date")) & (F.col("budget") >= 0))
-    kept = campaigns.filter(F.coalesce(keep, F.lit(False)))
+    kept = campaigns.filter(keep)
     return kept.select(
         F.row_number().over(Window.orderBy(*_CAMPAIGN_ORDER)).cast("int").alias("campaign_sk"),
         "campaign_id", F.trim(title_case_words("name")).alias("name"), "campaign_type",
@@ -167,7 +167,7 @@ def dim_support_ticket(tickets: DataFrame, unresolved_only: bool = True) -> Data
     keep = _ticket_valid()
     if unresolved_only:
         keep = keep & F.col("resolution_date").isNull()
-    return tickets.filter(F.coalesce(keep, F.lit(False))).select(
+    return tickets.filter(keep).select(
         id_key("ticket_id").alias("ticket_key"), "ticket_id", "customer_id", "created_date",
         "status", "priority", "subject", "description", "channel_of_contact", "assigned_agent",
         "resolution_date")
@@ -190,7 +190,7 @@ def valid_invoices(invoices: DataFrame) -> DataFrame:
     keep = (F.col("invoice_id").isNotNull() & (F.col("total_amount") >= 0)
             & (F.col("tax_amount") >= 0) & full_match("currency_code", CURRENCY_ISO3)
             & in_domain("status", D.INVOICE_STATUSES))
-    return invoices.filter(F.coalesce(keep, F.lit(False)))
+    return invoices.filter(keep)
 
 
 def payment_summary(payments: DataFrame) -> DataFrame:
@@ -261,7 +261,7 @@ def fact_service_assignment(assignments: DataFrame) -> DataFrame:
     """
     keep = (F.col("assignment_id").isNotNull() & F.col("service_id").isNotNull()
             & F.col("customer_id").isNotNull() & in_calendar("start_date"))
-    return assignments.filter(F.coalesce(keep, F.lit(False))).select(
+    return assignments.filter(keep).select(
         "assignment_id", "service_id", "customer_id",
         date_key("start_date", None).alias("start_date_key"),
         F.when(in_calendar("end_date"), date_key("end_date", None)).alias("end_date_key"),
@@ -286,7 +286,7 @@ def fact_network_usage(usage: DataFrame) -> DataFrame:
             & F.col("usage_date").isNotNull() & in_domain("usage_type", D.USAGE_TYPES)
             & in_domain("usage_unit", D.USAGE_UNITS) & (F.col("data_consumed") >= 0)
             & (F.col("usage_peak") >= 0) & (F.col("usage_cost") >= 0))
-    return usage.filter(F.coalesce(keep, F.lit(False))).select(
+    return usage.filter(keep).select(
         "usage_id", "assignment_id", F.col("usage_date").alias("usage_date_key"), "usage_type",
         round_half_up("data_consumed", 2).cast("decimal(18,2)").alias("data_consumed"),
         "usage_unit", "usage_peak", "usage_cost")
@@ -305,7 +305,7 @@ WHERE usage_id IS NOT NULL AND assignment_id IS NOT NULL AND usage_date IS NOT N
 def valid_outages(outages: DataFrame) -> DataFrame:
     keep = (F.col("outage_id").isNotNull() & (F.col("impacted_customers_count") >= 0)
             & in_domain("outage_type", D.OUTAGE_TYPES))
-    return outages.filter(F.coalesce(keep, F.lit(False)))
+    return outages.filter(keep)
 
 
 def fact_network_outage(outages: DataFrame) -> DataFrame:
@@ -354,7 +354,7 @@ def fact_campaign_response(targets: DataFrame, uncontacted_only: bool = True) ->
             & in_domain("status", D.TARGET_STATUSES) & in_domain("channel", D.TARGET_CHANNELS))
     if uncontacted_only:
         keep = keep & F.col("last_contact_date").isNull() & F.col("response_flag").isNull()
-    return targets.filter(F.coalesce(keep, F.lit(False))).select(
+    return targets.filter(keep).select(
         "target_id", "campaign_id", "customer_id",
         date_key("assigned_date", None).alias("assigned_date_key"), "status",
         date_key("last_contact_date", None).alias("last_contact_date_key"), "channel",
@@ -443,7 +443,7 @@ def dim_opportunity(opportunities: DataFrame) -> DataFrame:
     keep = (F.col("opportunity_id").isNotNull() & in_domain("stage", D.OPPORTUNITY_STAGES)
             & (F.col("amount") >= 0) & F.col("probability_of_close").between(0, 1)
             & F.col("close_date").isNotNull())
-    return opportunities.filter(F.coalesce(keep, F.lit(False))).select(
+    return opportunities.filter(keep).select(
         id_key("opportunity_id").alias("opportunity_sk"), "opportunity_id", "account_id", "stage",
         "pipeline_stage", "amount", "probability_of_close", "close_date", "assigned_sales_rep", "next_step")
 
@@ -454,7 +454,7 @@ def dim_knowledge_article(articles: DataFrame) -> DataFrame:
     keep = (F.col("kb_article_id").isNotNull() & in_domain("category", D.ARTICLE_CATEGORIES)
             & F.col("last_updated").isNotNull())
     key = F.conv(F.substring(id_key("kb_article_id"), 1, 15), 16, 10).cast("long")
-    return articles.filter(F.coalesce(keep, F.lit(False))).select(
+    return articles.filter(keep).select(
         key.alias("kb_article_key"), "kb_article_id", F.trim("title").alias("title"), "content", "category",
         "article_author", "version_number", "external_link", "last_updated")
 

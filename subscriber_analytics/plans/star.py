@@ -119,7 +119,7 @@ def star_dimservice(services: DataFrame) -> DataFrame:
 def star_dimcampaign(campaigns: DataFrame) -> DataFrame:
     keep = (in_domain("campaign_type", STAR_CAMPAIGN_TYPES)
             & (F.col("start_date") <= F.col("end_date")) & (F.col("budget") >= 0))
-    camp = latest_per_key(campaigns, "campaign_id").filter(F.coalesce(keep, F.lit(False)))
+    camp = latest_per_key(campaigns, "campaign_id").filter(keep)
     return camp.select(
         id_key("campaign_id").alias("campaign_key"), "campaign_id",
         F.trim(F.initcap("name")).alias("name"), "campaign_type", "objective",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from subscriber_analytics.plans import calendars as K
+from subscriber_analytics.plans import expectation_reports, lifecycle, measure_reports, receivables
 from subscriber_analytics.plans import checks as C
 from subscriber_analytics.plans import history as H
 from subscriber_analytics.plans import kpis
@@ -85,5 +86,16 @@ CASES = {
     "customer_history": (H.run_customer_history, H.CUSTOMER_HISTORY_SQL),
     "customer_change_set": (H.run_customer_change_set, H.CUSTOMER_CHANGE_SET_SQL),
     "customer_history_initial_load": (H.run_customer_history_initial_load, H.CUSTOMER_HISTORY_INITIAL_LOAD_SQL),
+    "invoice_payment_latency": (receivables.run_invoice_payment_latency, receivables.INVOICE_PAYMENT_LATENCY_SQL),
+    "receivables_aging": (receivables.run_receivables_aging, receivables.RECEIVABLES_AGING_SQL),
+    "invoice_customer_version": (receivables.run_invoice_customer_version, receivables.INVOICE_CUSTOMER_VERSION_SQL),
+    "assignment_usage_gaps": (lifecycle.run_assignment_usage_gaps, lifecycle.ASSIGNMENT_USAGE_GAPS_SQL),
+    "customer_retention_cohorts": (lifecycle.run_customer_retention_cohorts, lifecycle.CUSTOMER_RETENTION_COHORTS_SQL),
+    "campaign_return": (lifecycle.run_campaign_return, lifecycle.CAMPAIGN_RETURN_SQL),
+    "row_value_expectations": (expectation_reports.run_row_value_expectations, expectation_reports.ROW_VALUE_EXPECTATIONS_SQL),
+    "statistic_bounds_report": (expectation_reports.run_statistic_bounds_report, expectation_reports.STATISTIC_BOUNDS_REPORT_SQL),
+    "measures_by_period": (measure_reports.run_measures_by_period, measure_reports.MEASURES_BY_PERIOD_SQL),
+    "measures_by_linked_attribute": (measure_reports.run_measures_by_linked_attribute, measure_reports.MEASURES_BY_LINKED_ATTRIBUTE_SQL),
+    "outage_recurrence_by_region": (N.run_outage_recurrence_by_region, N.OUTAGE_RECURRENCE_BY_REGION_SQL),
     "usage_incremental_merge": (J.run_usage_incremental_merge, J.USAGE_INCREMENTAL_MERGE_SQL),
 }
