@@ -21,7 +21,7 @@ the same tables as an uninterrupted run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -180,6 +180,11 @@ _HWM_SCHEMA = T.StructType([T.StructField("high_water_mark", T.TimestampNTZType(
                             T.StructField("run", T.LongType(), False)])
 
 
+# Folder name of meter reads without a usage date, and how many tasks write one month.
+UNDATED = "undated"
+TASKS_PER_MONTH = 16
+
+
 def _latest_usage(df: DataFrame) -> DataFrame:
     cols = [c for c in df.columns if c != "usage_id"]
     order = ["updated_at", "created_at"] + [c for c in cols if c not in ("updated_at", "created_at")]
@@ -187,19 +192,38 @@ def _latest_usage(df: DataFrame) -> DataFrame:
     return best.select("usage_id", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
+def _month_of_use() -> Column:
+    return F.coalesce(F.date_format("usage_date", "yyyy-MM"), F.lit(UNDATED))
+
+
+def _current_months(spark: SparkSession, target_base: str, below: int | None = None) -> dict[str, int]:
+    """Run that wrote the current files of each usage month."""
+    index = VersionedTable(spark, f"{target_base}/months").latest(below=below)
+    return {} if index is None else {r["usage_month"]: r["run"] for r in index.collect()}
+
+
+def _read_months(spark: SparkSession, target_base: str, months: dict[str, int]) -> DataFrame:
+    schema = bronze_schema("nwk_usage")
+    if not months:
+        return spark.createDataFrame([], schema)
+    table = VersionedTable(spark, f"{target_base}/table")
+    return spark.read.schema(schema).parquet(*[f"{table.folder(run)}/usage_month={m}" for m, run in months.items()])
+
+
 def incremental_usage_merge(spark: SparkSession, source: DataFrame, target_base: str,
                             until=None) -> DataFrame:
     """One load: rows created after the stored high-water mark (and at or
     before ``until`` when given) are upserted by usage id into the target.
 
     A row replaces the stored one when its ``updated_at`` is later, or equal
-    with a later ``created_at``.  Only the usage months that the new rows
-    or their replaced versions live in are merged again.  The table and the
-    new mark are written as the next numbered snapshot pair, the mark last,
-    so a stopped run is redone in full by the next one.
+    with a later ``created_at``.  Only the usage months that the new rows or
+    their replaced versions live in are written, each by several tasks; an
+    index names the run that holds each month's current files, so the other
+    months stay as they are and earlier results stay readable.  The
+    high-water mark is written last, so a stopped run is redone in full by
+    the next one.
     """
     marks = VersionedTable(spark, f"{target_base}/high_water_mark")
-    data = VersionedTable(spark, f"{target_base}/table")
     runs = marks.versions()
     prev_mark = marks.latest()
     mark_value = prev_mark.first()["high_water_mark"] if prev_mark is not None else None
@@ -213,30 +237,33 @@ def incremental_usage_merge(spark: SparkSession, source: DataFrame, target_base:
             # Rows without a creation time are loaded by the first run.
             in_range = in_range | F.col("created_at").isNull()
         rows = rows.filter(in_range)
-    new = _latest_usage(rows).withColumn("usage_month", F.date_format("usage_date", "yyyy-MM"))
-    current = data.latest(below=run) if runs else None
-    if current is None:
-        merged = new
-    else:
-        touched_ids = new.select("usage_id")
-        old_rows = current.join(touched_ids, "usage_id", "left_semi")
-        months = new.select("usage_month").union(old_rows.select("usage_month")).distinct()
-        # Month keys can be NULL (undated reads), so match them NULL-safely.
-        untouched = _null_safe_join(current, months, ["usage_month"], "left_anti")
-        in_months = _null_safe_join(current, months, ["usage_month"], "left_semi")
-        reworked = _latest_usage(in_months.drop("usage_month").unionByName(new.drop("usage_month"))) \
-            .withColumn("usage_month", F.date_format("usage_date", "yyyy-MM"))
-        merged = untouched.unionByName(reworked)
-    written = data.write(merged.repartition("usage_month"), run, partition_by=["usage_month"])
+    columns = [f.name for f in bronze_schema("nwk_usage").fields]
+    new = _latest_usage(rows.select(*columns)).persist()
+    months = _current_months(spark, target_base, below=run)
+    replaced = _read_months(spark, target_base, months).join(new.select("usage_id"), "usage_id", "left_semi")
+    # One row per calendar month reaches the driver.
+    touched = {r["m"] for r in new.select(_month_of_use().alias("m"))
+               .union(replaced.select(_month_of_use().alias("m"))).distinct().collect()}
+    if touched:
+        stored = _read_months(spark, target_base, {m: r for m, r in months.items() if m in touched})
+        merged = _latest_usage(stored.select(*columns).unionByName(new)).withColumn("usage_month", _month_of_use())
+        part = F.pmod(F.xxhash64("usage_id"), F.lit(TASKS_PER_MONTH))
+        written = VersionedTable(spark, f"{target_base}/table").write(
+            merged.repartition("usage_month", part), run, partition_by=["usage_month"])
+        months = {m: r for m, r in months.items() if m not in touched} | {
+            r["m"]: run for r in written.select(_month_of_use().alias("m")).distinct().collect()}
+    new.unpersist()
+    VersionedTable(spark, f"{target_base}/months").write(
+        spark.createDataFrame(list(months.items()), "usage_month string, run int"), run)
     top = rows.agg(F.max("created_at").alias("m")).first()["m"]
     new_mark = top if top is not None and (mark_value is None or top > mark_value) else mark_value
     marks.write(spark.createDataFrame([(new_mark, run)], _HWM_SCHEMA), run)
-    return written
+    return _read_months(spark, target_base, months)
 
 
 def usage_merge_result(spark: SparkSession, target_base: str) -> DataFrame:
-    cols = [f.name for f in bronze_schema("nwk_usage").fields]
-    return VersionedTable(spark, f"{target_base}/table").latest().select(*cols)
+    marks = VersionedTable(spark, f"{target_base}/high_water_mark").versions()
+    return _read_months(spark, target_base, _current_months(spark, target_base, below=marks[-1] + 1 if marks else 0))
 
 
 # Load boundaries of the registered run: one load per quarter of creation

@@ -27,7 +27,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _dir(self, version: int) -> str:
+    def folder(self, version: int) -> str:
         return f"{self.path}/version={version:06d}"
 
     def versions(self) -> list[int]:
@@ -49,14 +49,14 @@ class VersionedTable:
         vs = [v for v in self.versions() if below is None or v < below]
         if not vs:
             return None
-        return self.spark.read.parquet(self._dir(vs[-1]))
+        return self.spark.read.parquet(self.folder(vs[-1]))
 
     def write(self, df: DataFrame, version: int, partition_by=None) -> DataFrame:
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._dir(version))
-        return self.spark.read.parquet(self._dir(version))
+        writer.parquet(self.folder(version))
+        return self.spark.read.parquet(self.folder(version))
 
 
 def stream_into(df: DataFrame, state: VersionedTable, step, checkpoint: str,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from subscriber_analytics.plans import calendars as K
-from subscriber_analytics.plans import expectation_reports, lifecycle, measure_reports, receivables
+from subscriber_analytics.plans import expectation_reports, lifecycle, measure_reports, quarantine, receivables
 from subscriber_analytics.plans import checks as C
 from subscriber_analytics.plans import history as H
 from subscriber_analytics.plans import kpis
@@ -97,5 +97,6 @@ CASES = {
     "measures_by_period": (measure_reports.run_measures_by_period, measure_reports.MEASURES_BY_PERIOD_SQL),
     "measures_by_linked_attribute": (measure_reports.run_measures_by_linked_attribute, measure_reports.MEASURES_BY_LINKED_ATTRIBUTE_SQL),
     "outage_recurrence_by_region": (N.run_outage_recurrence_by_region, N.OUTAGE_RECURRENCE_BY_REGION_SQL),
+    "silver_reject_quarantine": (quarantine.run_silver_reject_quarantine, quarantine.SILVER_REJECT_QUARANTINE_SQL),
     "usage_incremental_merge": (J.run_usage_incremental_merge, J.USAGE_INCREMENTAL_MERGE_SQL),
 }
