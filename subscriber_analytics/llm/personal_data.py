@@ -131,6 +131,10 @@ def _tree(node):
     return split.featureIndex(), float(split.threshold()), _tree(node.leftChild()), _tree(node.rightChild())
 
 
+# Texts redacted at once in a task.
+ROWS_AT_ONCE = 64
+
+
 def fit_span_model(docs: DataFrame, text_col: str = "text", sample_documents: int = SAMPLE_DOCUMENTS) -> SpanModel:
     """Learn from a sample of documents; without good and bad examples no spans are ever added."""
     work_dir(docs.sparkSession)
@@ -197,12 +201,17 @@ def redact_personal_data(docs: DataFrame, model: SpanModel, text_col: str = "tex
     names = ("kind", "start", "end", "strict")
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("strict", pa.bool_())])
 
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        texts = batch.column(text_at).to_pylist()
+    def some(texts: list) -> tuple[pa.Array, pa.Array]:
         found = [find_spans(text, shared.value, threshold) if text else [] for text in texts]
         spans = [[dict(zip(names, (KINDS[k], s, e, strict))) for s, e, k, strict in own] for own in found]
-        return [pa.array(spans, pa.list_(span)),
-                pa.array([redact(t, own) if own else t for t, own in zip(texts, found)], pa.string())]
+        return (pa.array(spans, pa.list_(span)),
+                pa.array([redact(t, own) if own else t for t, own in zip(texts, found)], pa.string()))
+
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        # Few texts at a time are held as Python strings.
+        texts = batch.column(text_at)
+        parts = [some(texts.slice(at, ROWS_AT_ONCE).to_pylist()) for at in range(0, len(texts), ROWS_AT_ONCE)]
+        return [pa.concat_arrays(column) for column in zip(*parts)]
 
     kind = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                                      T.StructField("end", T.IntegerType()), T.StructField("strict", T.BooleanType())]))
