@@ -8,6 +8,8 @@ can match:
 1. Every string of ``length`` bytes is filed under its smallest short phrase
    (by hash).  Equal strings have equal phrases, so they meet in one place.  A
    sketch of the phrase counts leaves out strings that can't be repeated.
+   Where very many different fragments share a phrase, each of their strings is
+   filed on its own, under a hash of all its bytes.
 2. The fragments filed together are concatenated and their Burrows-Wheeler
    order is built.  Intervals of suffixes that share a prefix are then refined
    by backward extension: step k splits off the suffixes whose common prefix
@@ -25,6 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,14 +46,23 @@ FRAGMENT_STARTS = 62
 LOT_BYTES = 1 << 16
 # Stands between fragments; no UTF-8 text contains this byte.
 GAP = 0xFF
+# Different fragment bytes under one phrase from which its strings are filed singly: a
+# lot of this size takes about 300 MB.  Estimated from one document in ``SAMPLED``.
+CROWD_BYTES = 1 << 22
+SAMPLED = 64
 FIRST = "_first_strings"
 
 
+def _key(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 class _Strings:
     """Byte strings of a block of documents, filed into fragments."""
 
-    def __init__(self, length: int):
+    def __init__(self, length: int, crowded: np.ndarray | None = None):
         self.length = length
+        self.crowded = np.zeros(0, dtype=np.int32) if crowded is None else crowded
         self.phrase = min(PHRASE_BYTES, length)
         self.short, self.long = RollingHash(4), RollingHash(5)
 
@@ -63,7 +75,10 @@ class _Strings:
         self.least, self.counted = repeat_sketch.anchors(grams, self.length - self.phrase + 1, self.valid)
 
     def fragments(self, sketch: np.ndarray, bits: int, offsets: np.ndarray, data: np.ndarray) -> None:
-        """Runs of starts with one phrase: where they begin, how many, whose they are, and a hash of their bytes."""
+        """Runs of starts with one phrase: where they begin, how many, whose they are, a hash of their bytes, and a key.
+
+        Runs under a crowded phrase are cut into single strings.  Equal strings have equal keys.
+        """
         change = np.ones(len(self.least), dtype=bool)
         change[1:] = (self.least[1:] != self.least[:-1]) | (self.valid[1:] != self.valid[:-1])
         inner = offsets[(offsets > 0) & (offsets < len(change))]
@@ -73,12 +88,17 @@ class _Strings:
         hit = self.valid[begin]
         hit[hit] = repeat_sketch.maybe_repeated(sketch, self.least[begin[hit]], bits)
         begin, count = begin[hit], count[hit]
-        pieces = -(-count // FRAGMENT_STARTS)
+        phrase = _key(self.least[begin])
+        single = np.isin(phrase, self.crowded)
+        most = np.where(single, 1, FRAGMENT_STARTS)
+        pieces = -(-count // most)
         nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        self.begin = np.repeat(begin, pieces) + nth * FRAGMENT_STARTS
-        self.count = np.minimum(np.repeat(count, pieces) - nth * FRAGMENT_STARTS, FRAGMENT_STARTS)
+        most = np.repeat(most, pieces)
+        self.begin = np.repeat(begin, pieces) + nth * most
+        self.count = np.minimum(np.repeat(count, pieces) - nth * most, most)
         self.row = np.searchsorted(offsets, self.begin, side="right") - 1
         self.hash = self.name(data, self.begin, self.begin + self.count + self.length - 1)
+        self.key = np.where(np.repeat(single, pieces), _key(self.hash), np.repeat(phrase, pieces))
 
     def name(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of fragments by their bytes and length."""
@@ -150,34 +170,35 @@ def first_holders(fragments: list[bytes], docs: np.ndarray, length: int) -> np.n
     return np.bitwise_or.reduceat(bits, begin)
 
 
-def remove_shared_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             length: int = LENGTH_BYTES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """Add ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining UTF-8 bytes).
-
-    ``kept`` is binary: a removed string may begin or end inside a character.
-    Strings are judged on the texts as given and never cross documents; repeats
-    within one document stay.  A null text is empty.  A row without an id is
-    neither changed nor a source of removals, and rows that share an id count
-    as one document.  Input columns named like an added one are replaced.
-    """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
+def crowded_phrases(texts: DataFrame, sketch: Broadcast, length: int, bits: int, crowd_bytes: int) -> np.ndarray:
+    """Keys of phrases that about ``crowd_bytes`` or more of different fragments share."""
 
-    def phrases(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strings = _Strings(length)
-        for _, offsets, data in text_blocks(batch.column(1)):
-            strings.read(offsets, data)
-            yield strings.counted
+        for batch in batches:
+            for _, offsets, data in text_blocks(batch.column(0)):
+                strings.read(offsets, data)
+                strings.fragments(sketch.value, bits, offsets, data)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(strings.key), pa.array(strings.hash.view(np.int64)), pa.array(strings.count + length - 1)],
+                    names=["phrase", "hash", "size"])
 
-    sketch = spark.sparkContext.broadcast(repeat_sketch.build(texts, phrases, sketch_bits))
+    found = (texts.select("text").sample(1 / SAMPLED, seed=1).mapInArrow(weigh, "phrase int, hash long, size long")
+             .distinct().groupBy("phrase").agg(F.sum("size").alias("size"))
+             .filter(F.col("size") * SAMPLED >= crowd_bytes).select("phrase").toArrow())
+    return np.sort(found.column(0).to_numpy())
+
+
+def file_strings(texts: DataFrame, sketch: Broadcast, crowded: Broadcast, length: int, bits: int) -> DataFrame:
+    """``(phrase, fragment, doc)``: all strings that may repeat; equal ones stand under one phrase key."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings = _Strings(length)
+        strings = _Strings(length, crowded.value)
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for row, offsets, data in text_blocks(batch.column(1)):
                 strings.read(offsets, data)
-                strings.fragments(sketch.value, sketch_bits, offsets, data)
+                strings.fragments(sketch.value, bits, offsets, data)
                 if not len(strings.begin):
                     continue
                 doc = ids[row + strings.row]
@@ -187,10 +208,36 @@ def remove_shared_substrings(docs: DataFrame, id_col: str = "doc_id", text_col:
                 raw, begin = data.tobytes(), strings.begin[order]
                 end = begin + strings.count[order] + length - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((strings.least[begin] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                    [pa.array(strings.key[order]),
                      pa.array([raw[s:e] for s, e in zip(begin.tolist(), end.tolist())], pa.binary()),
                      pa.array(doc[order])], names=["phrase", "fragment", "doc"])
 
+    return texts.mapInArrow(cut, "phrase int, fragment binary, doc long")
+
+
+def remove_shared_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                             length: int = LENGTH_BYTES, sketch_bits: int = SKETCH_BITS,
+                             crowd_bytes: int = CROWD_BYTES) -> DataFrame:
+    """Add ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining UTF-8 bytes).
+
+    ``kept`` is binary: a removed string may begin or end inside a character.
+    Strings are judged on the texts as given and never cross documents; repeats
+    within one document stay.  A null text is empty.  A row without an id is
+    neither changed nor a source of removals, and rows that share an id count
+    as one document.  Input columns named like an added one are replaced.
+    """
+    spark = docs.sparkSession
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
+
+    def phrases(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        strings = _Strings(length)
+        for _, offsets, data in text_blocks(batch.column(1)):
+            strings.read(offsets, data)
+            yield strings.counted
+
+    sketch = spark.sparkContext.broadcast(repeat_sketch.build(texts, phrases, sketch_bits))
+    crowded = spark.sparkContext.broadcast(crowded_phrases(texts, sketch, length, sketch_bits, crowd_bytes))
+
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strings = _Strings(length)
 
@@ -225,14 +272,14 @@ def remove_shared_substrings(docs: DataFrame, id_col: str = "doc_id", text_col:
         if held:
             yield lot(held)
 
-    first = (texts.mapInArrow(cut, "phrase int, fragment binary, doc long")
+    first = (file_strings(texts, sketch, crowded, length, sketch_bits)
              .repartition("phrase").groupBy("phrase", "fragment").agg(F.min("doc").alias("doc"))
              .sortWithinPartitions("phrase")
              .mapInArrow(judge, "doc long, hash long, starts long")
              .groupBy(F.col("doc").alias("_first_doc")).agg(F.collect_list(F.struct("hash", "starts")).alias(FIRST)))
 
     def clean(batch: pa.RecordBatch) -> list[pa.Array]:
-        strings = _Strings(length)
+        strings = _Strings(length, crowded.value)
         known = batch.column(id_at).is_valid().to_numpy(zero_copy_only=False)
         firsts = batch.column(first_at)
         n_bytes, n_removed, n_spans, kept = [], [], [], []

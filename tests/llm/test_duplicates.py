@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 from corpus import SCHEMA, frame, odd_rows, words
+from pyspark.sql import functions as F
 
 from subscriber_analytics.llm import components, repeated_passages, shared_substrings, simhash
 
@@ -62,6 +63,28 @@ def test_bytes_shared_with_an_earlier_document_go(spark, length):
         assert tuple(found) == (expected[doc] if doc is not None else (len(raw), 0, 0, raw))
 
 
+def test_a_common_passage_with_different_surroundings_is_spread(spark):
+    passage = words(8, 50)[:45]
+    rows = [(i, f"{words(12, 1000 + i % 5500)} {passage} {words(12, 9000 + i % 5200)}", None, None, None)
+            for i in range(6000)]
+    docs, limit, length = frame(spark, rows), 60_000, 50
+    texts = docs.selectExpr("doc_id id", "text")
+    share = spark.sparkContext.broadcast
+    sketch = share(np.full(2 << SKETCH_BITS >> 3, 255, dtype=np.uint8))
+    crowded = shared_substrings.crowded_phrases(texts, sketch, length, SKETCH_BITS, limit)
+
+    def fullest(phrases):
+        filed = shared_substrings.file_strings(texts, sketch, share(phrases), length, SKETCH_BITS).distinct()
+        return filed.groupBy("phrase").agg(F.sum(F.length("fragment")).alias("n")).agg(F.max("n")).first()[0]
+
+    assert fullest(crowded[:0]) > 2 * limit
+    assert fullest(crowded) < 2 * limit
+    results = [sorted(shared_substrings.remove_shared_substrings(docs, sketch_bits=SKETCH_BITS, crowd_bytes=size)
+                      .select("doc_id", "n_removed", "n_spans", F.hex("kept")).collect()) for size in (limit, 1 << 40)]
+    assert results[0] == results[1]
+    assert sum(r.n_removed for r in results[0]) > 100 * length
+
+
 def test_backward_extension_finds_the_common_prefixes():
     pick = random.Random(3)
     text = np.array([*pick.choices(b"ab", k=400), shared_substrings.GAP, *pick.choices(b"ab", k=300),
