@@ -2,7 +2,7 @@
 
 A sparse multinomial logistic regression on hashed TF-IDF features of one to
 three characters.  Document frequencies are counted over all labelled texts.
-The weights are learned from a bounded sample of them by the
+The weights are learned from a bounded sample of every language by the
 follow-the-regularised-leader rule with elastic-net penalties, which leaves
 most weights at exactly zero.  A temperature fitted on texts set aside turns
 scores into probabilities.
@@ -24,8 +24,10 @@ from subscriber_analytics.llm.text_blocks import add_columns, text_blocks
 
 FEATURES = 1 << 16
 ORDERS = (1, 2, 3)
-# Labelled documents that the weights are learned from (about this many, chosen by a hash of the id).
+# Labelled documents that the weights are learned from (about this many, chosen by a hash).
 SAMPLE_DOCUMENTS = 4000
+# Rare languages are sampled more densely, up to about this many documents each, or all they have.
+LANGUAGE_DOCUMENTS = 50
 UNKNOWN = "und"
 # Frequencies are small fractions; this brings feature values near one.
 VALUE_SCALE = 20.0
@@ -132,7 +134,12 @@ def learn(samples: list[tuple[int, np.ndarray, np.ndarray]], classes: int) -> tu
 
 def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
                        sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Learn from all rows with a text and a language; without any, the model knows no language."""
+    """Learn from all rows with a text and a language; without any, the model knows no language.
+
+    Every language that labels a text is learned.  The sample has about
+    ``sample_documents`` rows, and at most about ``LANGUAGE_DOCUMENTS`` more for
+    each rare language.
+    """
     labelled = docs.select(F.col(id_col).cast("string").alias("id"), F.col(lang_col).alias("lang"),
                            F.col(text_col).alias("text")).filter("lang is not null and text is not null")
 
@@ -150,7 +157,8 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
         at = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(counts[at])], names=["feature", "n"])
 
-    total = labelled.count()
+    sizes = {row.lang: row.n for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    total = sum(sizes.values())
     if not total:
         return LanguageModel([], np.zeros((FEATURES, 0), dtype=np.float32), np.zeros(0), 1.0)
     frequency = np.zeros(FEATURES)
@@ -171,8 +179,10 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(at, pa.binary()), pa.array(counts, pa.binary())],
                                              names=["lang", "features", "shares"])
 
-    chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, sample_documents / total))
-    sample = (labelled.filter(chosen).select("lang", "text")
+    rates = [(lang, min(1.0, max(sample_documents / total, LANGUAGE_DOCUMENTS / n))) for lang, n in sizes.items()]
+    rates = docs.sparkSession.createDataFrame(rates, "lang string, rate double")
+    place = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 40)) / float(1 << 40)
+    sample = (labelled.join(F.broadcast(rates), "lang").filter(place < F.col("rate")).select("lang", "text")
               .mapInArrow(describe, "lang string, features binary, shares binary").collect())
     languages = sorted({row.lang for row in sample})
     samples = []
@@ -180,8 +190,14 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
         at = np.frombuffer(row.features, dtype=np.uint16).astype(np.int64)
         value = np.frombuffer(row.shares, dtype=np.float32) * rarity[at] * VALUE_SCALE
         samples.append((languages.index(row.lang), np.append(at, FEATURES), np.append(value, 1.0)))
-    aside = samples[::5] if len(samples) >= 50 else samples
-    weights, bias = learn([s for i, s in enumerate(samples) if i % 5 or len(samples) < 50], len(languages))
+    # Every fifth text of a language is set aside, so even one with few texts is learned.
+    used, aside, seen = [], [], [0] * len(languages)
+    for one in samples:
+        seen[one[0]] += 1
+        (used if seen[one[0]] % 5 else aside).append(one)
+    if len(samples) < 50:
+        used = aside = samples
+    weights, bias = learn(used, len(languages))
     scores = np.array([value[:-1] @ weights[at[:-1]] + bias for _, at, value in aside]).reshape(-1, len(languages))
     labels = np.array([label for label, _, _ in aside], dtype=np.int64)
     loss = {t: -np.log(softmax(scores / t)[np.arange(len(labels)), labels] + 1e-12).mean() if len(labels) else 0

@@ -159,6 +159,16 @@ def test_languages_of_held_out_documents(spark, sf_dir):
     assert {r.lang_pred for r in blank.collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    greek = str.maketrans("abcdefghijklmnop", "αβγδεζηθικλμνξοπ")
+    rows = [(i, words(12, i), "en" if i % 2 else "fr", None, None) for i in range(6000)]
+    rows += [(10_000 + i, words(12, i).translate(greek), "el", None, None) for i in range(8)]
+    model = language_id.fit_language_model(frame(spark, rows), sample_documents=300)
+    assert model.languages == ["el", "en", "fr"]
+    unseen = frame(spark, [(1, words(12, 77).translate(greek), None, None, None)])
+    assert language_id.predict_language(unseen, model).first().lang_pred == "el"
+
+
 # Made-up addresses and numbers.
 PERSONAL = ("Ask jo.doe@mail.example.com or +1 (555) 010-9999, not x@y, from 10.0.0.1 or 999.1.1.1.\n"
             "Cards 4111 1111 1111 1111 and 4111111111111112; é a@b.co@c.de 1.2.3.4.5 +12+3456789012")
