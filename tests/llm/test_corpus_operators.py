@@ -74,6 +74,22 @@ def test_top_k_is_exact_with_ties_and_odd_vectors(spark):
     assert top_k_search.top_k(vectors, vectors.limit(0)).count() == 0
 
 
+def test_large_components_take_part(spark):
+    pick = np.random.default_rng(2)
+    sizes = [1.0, 5e3, 3e4, 1e6, 1e15, 1e30, 1e300]
+    rows = [(i, [float(x) * sizes[i % 7] for x in pick.integers(-3, 4, 4)]) for i in range(140)]
+    whole = {i: [int(np.floor(256 * x)) if abs(x) < 1e300 else 256 * int(x) for x in v] for i, v in rows}
+    most, expected = (1 << 63) - 1, []
+    for query in range(0, 140, 10):
+        best = sorted((-sum(a * b for a, b in zip(whole[query], v)), i) for i, v in whole.items() if i != query)[:5]
+        expected += [(query, rank, i, max(-most, min(most, -score))) for rank, (score, i) in enumerate(best, 1)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_k_search.top_k(vectors.repartition(3), vectors.filter("vec_id % 10 = 0"))
+    assert sorted(map(tuple, found.collect())) == expected
+    moderate = vectors.filter("vec_id % 7 < 3")
+    assert {r.vec_id % 7 for r in top_k_search.top_k(moderate, moderate).collect()} >= {1, 2}
+
+
 def test_packs_hold_every_token_once(spark):
     known = tokenizer()
     rows = [*odd_rows(), *[(100 + i, "The  end. <|endoftext|> L'eau, Ünïcode… H̱!", None, None, None)
