@@ -39,6 +39,9 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*")
 NUMBERS = re.compile(r"[+0-9][0-9 ().+-]*")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+GROUP = re.compile(r"[0-9]+")
+# Lengths of the cards looked for in an unbroken run that is too long for one.
+CARD_WINDOWS = (16, 15)
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOOSE_PHONE = re.compile(r"\(?[0-9](?:[ ().-]{0,2}[0-9]){6,14}(?![0-9])")
 
@@ -92,12 +95,47 @@ def proposals(text: str) -> Iterator[tuple[int, int, int, bool]]:
                 yield 3, *found.span(), False
 
 
-def features(text: str, kind: int, start: int, end: int) -> list[float]:
-    """Format and surroundings of a span, without what its strict rule tests."""
+def card_parts(text: str) -> Iterator[tuple[int, int, int, int]]:
+    """``(start, end, left, right)`` of parts of digit runs that may be cards among other digits.
+
+    A part consists of whole groups, and its surroundings are those of the run:
+    what stands before ``left`` and from ``right``.  In an unbroken run only the
+    check digit tells where a card may stand.
+    """
+    for run in CARD.finditer(text):
+        left, right = run.span()
+        if right - left <= 12:
+            continue
+        digits = _digits(run.group())
+        if len(digits) <= 12 or len(digits) <= 19 and luhn(digits):
+            continue
+        groups = [group.span() for group in GROUP.finditer(text, left, right)]
+        for i, (start, end) in enumerate(groups):
+            if end - start > 19:
+                for size in CARD_WINDOWS:
+                    for at in range(start, end - size + 1):
+                        if luhn(text[at:at + size]):
+                            yield at, at + size, at, at + size
+            size = 0
+            for first, last in groups[i:i + 19]:
+                size += last - first
+                if size > 19:
+                    break
+                if size >= 12 and (start, last) != (left, right):
+                    yield start, last, left, right
+
+
+def features(text: str, kind: int, start: int, end: int, left: int | None = None,
+             right: int | None = None) -> list[float]:
+    """Format and surroundings of a span, without what its strict rule tests.
+
+    The surroundings end at ``left`` and begin at ``right``, by default the span's own bounds.
+    """
+    left, right = start if left is None else left, end if right is None else right
     body = text[start:end].lstrip("+")
     groups = re.findall(r"[0-9]+", body)
     digits = "".join(groups)
-    before, after = text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]
+    before, after = text[max(0, left - CONTEXT):left], text[right:right + CONTEXT]
     near = before + after
     letters = sum(map(str.isalpha, near))
     return [kind, len(body), len(digits), len(groups), max(map(len, groups), default=0), len(set(digits)),
@@ -165,16 +203,30 @@ def fit_span_model(docs: DataFrame, text_col: str = "text", sample_documents: in
 
 
 def find_spans(text: str, model: SpanModel, threshold: float) -> list[tuple[int, int, int, bool]]:
-    """``(start, end, kind, strict)`` in order: all strict spans, and likely ones that overlap none before them."""
+    """``(start, end, kind, strict)`` in order: all strict spans, and likely ones that overlap none before them.
+
+    Parts of digit runs come after whole spans, unless the run is too long for
+    one card and the part's check digit is right.
+    """
     chosen, likely = [], []
     for kind, start, end, strict in proposals(text):
         if strict:
             chosen.append((start, end, kind, True))
         elif model.trees and (chance := model.probability(features(text, kind, start, end))) >= threshold:
-            likely.append((-chance, start, end, kind))
-    for _, start, end, kind in sorted(likely):
-        if all(end <= s or e <= start for s, e, _, _ in chosen):
-            chosen.append((start, end, kind, False))
+            likely.append((1, -chance, start, end, kind))
+    for start, end, left, right in card_parts(text) if model.trees else ():
+        if (chance := model.probability(features(text, 2, start, end, left, right))) >= threshold:
+            # A run of up to 19 digits has at most 37 characters.
+            short = end - start < right - left <= 37 and len(_digits(text[left:right])) <= 19
+            likely.append((2 if short or not luhn(_digits(text[start:end])) else 0, -chance, start, end, 2))
+    if likely:
+        taken = bytearray(len(text))
+        for start, end, _, _ in chosen:
+            taken[start:end] = b"\1" * (end - start)
+        for _, _, start, end, kind in sorted(likely):
+            if taken.find(1, start, end) < 0:
+                chosen.append((start, end, kind, False))
+                taken[start:end] = b"\1" * (end - start)
     return sorted(chosen, key=lambda s: (s[0], s[2]))
 
 

@@ -209,6 +209,17 @@ def test_model_adds_mistyped_numbers_and_keeps_the_rules(spark, sf_dir):
     assert personal_data.redact("from a@b.co to", [(5, 11, 0, True), (5, 9, 3, False)]) == "from [EMAIL] to"
 
 
+def test_cards_among_other_digits_are_found():
+    # Made-up numbers; the one tree accepts spans of 16 digits.
+    one, two = "4111 1111 1111 1111", "5500 0000 0000 0004"
+    model = personal_data.SpanModel([(2, 15.5, -1.0, (2, 16.5, 1.0, -1.0))], [1.0], 10.0, 0.0)
+    for text, cards in ((f"Pay {one} {two} now", [one, two]), (f"Pay {one} 1227 123 now", [one]),
+                        (f"Pay 77 {one} 99 now", [one]), (f"Pay {one}{two} now".replace(" ", ""), [one, two])):
+        found = personal_data.find_spans(text, model, 0.9)
+        wanted = cards if " " in text else [card.replace(" ", "") for card in cards]
+        assert [(text[s:e], k, strict) for s, e, k, strict in found] == [(card, 2, False) for card in wanted]
+
+
 def test_long_runs_take_linear_time():
     for text in ("1" * 300_000, "a" * 300_000 + "@", "+1 " * 100_000, "@" * 300_000, "1.1" * 100_000):
         personal_data.find_spans(text, personal_data.SpanModel(), 0.9)
