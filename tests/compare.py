@@ -5,6 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
+
+import duckdb
+
+
+def duck_connection(base_dir: str):
+    """DuckDB views over the parquet tables of one folder."""
+    con = duckdb.connect()
+    for f in sorted(os.listdir(base_dir)):
+        if f.endswith(".parquet"):
+            path = os.path.join(base_dir, f).replace("'", "''")
+            con.execute(f"CREATE VIEW {f[:-len('.parquet')]} AS SELECT * FROM read_parquet('{path}')")
+    return con
 
 
 def _norm(value):

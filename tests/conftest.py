@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB views of the tables.
+"""Shared fixtures: one local Spark session and the table folders.
 
 The folder holding the sf0.001, sf0.01 and sf0.1 tables comes from the
 TEST_DATA_DIR environment variable.
@@ -41,14 +41,3 @@ def odd_dir():
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(data_root(), "sf0.001")
-
-
-def duck_connection(base_dir: str):
-    import duckdb
-    con = duckdb.connect()
-    for f in sorted(os.listdir(base_dir)):
-        if f.endswith(".parquet"):
-            name = f[:-len(".parquet")]
-            path = os.path.join(base_dir, f).replace("'", "''")
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same_rows
-from conftest import duck_connection
+from compare import assert_same_rows, duck_connection
 from oracle_cases import CASES
 
 
