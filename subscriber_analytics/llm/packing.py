@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subscriber_analytics.llm.text_blocks import text_blocks
-from subscriber_analytics.llm.tokenizing import read_tokenizer, word_ids
+from subscriber_analytics.llm.tokenizing import read_tokenizer, token_blocks
 from subscriber_analytics.session import work_dir
 
 SEQUENCE_TOKENS = 4096
@@ -79,23 +78,21 @@ def tokenized_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str
     """One row per piece of at most ``capacity`` tokens of every document."""
     spark = docs.sparkSession
     content = spark.sparkContext.broadcast(tokenizer)
-    mark = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_ids(content.value)
         for batch in batches:
-            for row, offsets, data in text_blocks(batch.column(1)):
-                raw, at = data.tobytes(), offsets.tolist()
-                out = []
-                for i, ids in enumerate(known.texts([raw[s:e] for s, e in zip(at[:-1], at[1:])])):
-                    ids += mark
-                    total = len(ids) // 4
-                    out += [(row + i, start, min(capacity, total - start),
-                             zlib.crc32(ids[4 * start:4 * (start + capacity)]), total)
-                            for start in range(0, total, capacity)]
-                rows, *columns = (np.array(c, dtype=np.int64) for c in zip(*out))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *map(pa.array, columns)],
-                                                 names=["id", "start", "length", "ids_crc32", "doc_tokens"])
+            for row, at, ids in token_blocks(batch.column(1), content.value, end_id):
+                total = np.diff(at)
+                pieces = -(-total // capacity)
+                of = np.repeat(np.arange(len(total)), pieces)
+                start = capacity * (np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+                length = np.minimum(capacity, total[of] - start)
+                raw, begin = memoryview(ids.astype("<u4")).cast("B"), (4 * (at[of] + start)).tolist()
+                crc = [zlib.crc32(raw[b:b + 4 * n]) for b, n in zip(begin, length.tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row + of)),
+                     *map(pa.array, (start, length, np.array(crc, dtype=np.int64), total[of]))],
+                    names=["id", "start", "length", "ids_crc32", "doc_tokens"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()

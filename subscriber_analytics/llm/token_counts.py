@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_analytics.llm.text_blocks import text_blocks
-from subscriber_analytics.llm.tokenizing import read_tokenizer, tokenizer_version, word_ids
+from subscriber_analytics.llm.tokenizing import read_tokenizer, token_blocks, tokenizer_version
 from subscriber_analytics.session import work_dir
 from subscriber_analytics.streaming.tables import VersionedTable
 
@@ -39,13 +38,10 @@ def signed_counts(changes: DataFrame, tokenizer_file: str | None = None) -> Data
     shared = changes.sparkSession.sparkContext.broadcast(content)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_ids(shared.value)
         for batch in batches:
-            tokens = []
-            for _, offsets, data in text_blocks(batch.column(3)):
-                raw, at = data.tobytes(), offsets.tolist()
-                tokens += [len(ids) // 4 for ids in known.texts([raw[s:e] for s, e in zip(at[:-1], at[1:])])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(np.array(tokens, dtype=np.int64))],
+            tokens = [np.zeros(0, dtype=np.int64),
+                      *(np.diff(at) for _, at, _ in token_blocks(batch.column(3), shared.value))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(np.concatenate(tokens))],
                                              names=["source", "lang", "sign", "tokens"])
 
     rows = changes.select(F.col("source").cast("string"), F.col("lang").cast("string"),

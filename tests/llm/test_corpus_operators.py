@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+import unicodedata
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import frame, odd_rows, words
 from pyspark.sql import functions as F
 
 from subscriber_analytics.llm import (decontamination, language_id, packing, personal_data, sharding, token_counts,
-                                      top_k_search)
+                                      tokenizing, top_k_search)
 from subscriber_analytics.streaming.tables import VersionedTable
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -96,8 +99,10 @@ def test_packs_hold_every_token_once(spark):
                            for i in range(30)]]
     out = packing.pack_documents(frame(spark, rows), capacity=256).toPandas()
     texts = {doc: text for doc, text, *_ in rows if doc is not None}
+    expected = {doc: np.array(known.encode(text or "", add_special_tokens=False).ids + [2], dtype="<u4")
+                for doc, text in texts.items()}
     for piece in out[out.doc_id.notna()].itertuples():
-        ids = np.array(known.encode(texts[piece.doc_id] or "", add_special_tokens=False).ids + [2], dtype="<u4")
+        ids = expected[piece.doc_id]
         assert piece.doc_tokens == len(ids)
         assert piece.ids_crc32 == zlib.crc32(ids[piece.start:piece.start + piece.length].tobytes())
     starts = out.groupby(["doc_id", "doc_tokens"]).length.sum().reset_index()
@@ -109,6 +114,24 @@ def test_packs_hold_every_token_once(spark):
     assert packing.pack_documents(frame(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_blocks_have_the_ids_of_whole_texts(name):
+    pick = random.Random(1)
+    parts = ["a", "B", "É", "İ", "क़", "\u0301", "\u0331", " ", " ", " ", "\n", "\t", "\xa0", "\x01", ".", ",", "'", "s", "1", "😀",
+             "ß", "<|endoftext|>", "…"]
+    texts = [None, "", "don't STOP!!", *("".join(pick.choices(parts, k=pick.randint(1, 12))) for _ in range(5000))]
+    letters = [chr(c) for c in range(0x21, 0x3100) if unicodedata.category(chr(c))[0] in "LMN"]
+    texts += [f"x {letter}., {letter}" for letter in letters]
+    content = tokenizing.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    whole = tokenizing.block_tokenizer(content).tokenizer
+    expected = [found.ids + [7] for found in whole.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    found = []
+    for row, at, ids in tokenizing.token_blocks(pa.array(texts), content, end_id=7):
+        assert row == len(found)
+        found += [ids[begin:end].tolist() for begin, end in zip(at[:-1], at[1:])]
+    assert found == expected
+
+
 def test_plan_fills_sequences():
     histogram = {4096: 3, 3000: 10, 900: 40, 100: 500, 7: 1000}
     places = packing.plan_packs(histogram, 4096)
