@@ -13,6 +13,9 @@ sketch brackets each target rank, rows below the bracket are counted, and
 only the distinct values inside the bracket (a small slice whose size is
 bounded by the sketch's rank error) are ordered to pick the exact
 order statistics.
+
+``number_rows`` numbers the rows of each group without gaps from ranges that
+are sorted side by side.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscriber_analytics.operators.reshape import with_scalars
+from subscriber_analytics.session import work_dir
 
 
 def _sort_cols(order_cols, nulls_last: bool):
@@ -141,3 +145,29 @@ def grouped_quantiles(df: DataFrame, group_cols, value_col: str, quantiles: dict
     value = F.col("_v").cast("double") * F.col("_w.weight")
     out = picked.groupBy("_g").agg(*[F.sum(F.when(F.col("_w.q") == n, value)).alias(n) for n in quantiles])
     return out.select("_g.*", *quantiles)
+
+
+def number_rows(df: DataFrame, groups: list[str], order: list[str], name: str, size: str | None = None) -> DataFrame:
+    """Number each group's rows from 0 without gaps, in ``order`` (nulls first).
+
+    Rows are sorted in ranges over all groups together, so a group of any size
+    is spread over several tasks.  A row's number is its place within its range
+    plus the group's rows in earlier ranges.  ``size`` names an optional column
+    with the group's number of rows.
+    """
+    work_dir(df.sparkSession)
+    keys = [F.asc_nulls_first(c) for c in [*groups, *order]]
+    group = F.struct(*groups) if groups else F.struct(F.lit(0))
+    placed = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+              .withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+              .withColumn("_group", group).withColumn("_range", F.shiftright("_place", 33)))
+    ranges = placed.groupBy("_group", "_range").agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
+    whole = Window.partitionBy("_group")
+    before = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.coalesce(F.sum("_rows").over(before), F.lit(0))
+    ranges = ranges.select("_group", "_range", (earlier - F.col("_first")).alias("_shift"),
+                           F.sum("_rows").over(whole).alias("_size"))
+    numbered = placed.join(ranges, ["_group", "_range"]).withColumn(name, F.col("_place") + F.col("_shift"))
+    if size:
+        numbered = numbered.withColumn(size, F.col("_size"))
+    return numbered.drop("_group", "_range", "_place", "_shift", "_size")
