@@ -57,12 +57,13 @@ def fold_trees(nodes: DataFrame, fan: int = FAN) -> tuple[DataFrame, list[DataFr
     siblings, lowest first.  A tree of one node is its own root.
     """
     levels, roots = [], []
+    largest = nodes.agg(F.max("size")).first()[0] or 0
     while True:
         roots.append(nodes.filter("size = 1").select("tree", "digest"))
-        several = nodes.filter("size > 1")
-        if several.isEmpty():
+        if largest <= 1:
             return reduce(DataFrame.union, roots), levels
-        level = _with_siblings(several, fan).checkpoint()
+        largest = -(-largest // fan)
+        level = _with_siblings(nodes.filter("size > 1"), fan).checkpoint()
         levels.append(level)
         nodes = level.filter(F.col("nth") % fan == 0).select(
             "tree", F.expr(f"nth div {fan}").alias("nth"), F.expr(f"(size + {fan - 1}) div {fan}").alias("size"),

@@ -12,6 +12,7 @@ again after a loss writes a new file; only files named in the index count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 from uuid import uuid4
 
@@ -36,25 +37,26 @@ READ_BYTES = 1 << 23
 
 
 def _advance(tables: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Apply a linear map on 32-bit values, given by one table for each byte."""
-    return (tables[0][values & 255] ^ tables[1][values >> 8 & 255]
-            ^ tables[2][values >> 16 & 255] ^ tables[3][values >> 24])
+    """Apply a linear map on 32-bit values, given by a table for the low and one for the high half."""
+    halves = values.astype("<u4", copy=False).view("<u2")
+    return tables[0][halves[::2]] ^ tables[1][halves[1::2]]
 
 
-def _one_word() -> np.ndarray:
-    """Tables that carry a CRC-32C register over four bytes."""
+@lru_cache(maxsize=40)
+def _over_words(power: int) -> np.ndarray:
+    """Tables that carry a CRC-32C register over ``2**power`` four-byte words of zeros."""
+    if power:
+        half = _over_words(power - 1)
+        return np.array([_advance(half, part) for part in half])
     table = np.arange(256, dtype=np.uint32)
     for _ in range(8):
         table = table >> 1 ^ np.where(table & 1, np.uint32(0x82F63B78), np.uint32(0))
-    values = np.arange(256, dtype=np.uint32) << np.array([[0], [8], [16], [24]], dtype=np.uint32)
+    values = np.arange(1 << 16, dtype=np.uint32) << np.array([[0], [16]], dtype=np.uint32)
     for _ in range(4):
         values = values >> 8 ^ table[values & 255]
     return values
 
 
-ONE_WORD = _one_word()
-
-
 def masked_crc32c(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Masked CRC-32C of many runs of four-byte words.
 
@@ -64,16 +66,16 @@ def masked_crc32c(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     count = np.diff(offsets)
     items = words[offsets[0]:offsets[-1]].astype(np.uint32)
     items[(offsets[:-1] - offsets[0])[count > 0]] ^= np.uint32(0xFFFFFFFF)
-    step = ONE_WORD
+    power = 0
     while count.max(initial=0) > 1:
         odd = count & 1
         even = np.zeros(int((count + odd).sum()), dtype=np.uint32)
         even[np.arange(len(items)) + np.repeat(np.cumsum(odd), count)] = items
-        items = _advance(step, even[::2]) ^ even[1::2]
+        items = _advance(_over_words(power), np.ascontiguousarray(even[::2])) ^ even[1::2]
         count = (count + odd) // 2
-        step = _advance(step, step)
+        power += 1
     crc = np.zeros(len(count), dtype=np.uint32)
-    crc[count == 1] = _advance(ONE_WORD, items) ^ np.uint32(0xFFFFFFFF)
+    crc[count == 1] = _advance(_over_words(0), items) ^ np.uint32(0xFFFFFFFF)
     return (crc >> 15 | crc << 17) + np.uint32(0xA282EAD8)
 
 

@@ -1,4 +1,4 @@
-"""Token ids of whole texts, each distinct word of a block tokenized once.
+"""Token ids of whole texts, each distinct word tokenized once.
 
 Works with any tokenizer file of the ``tokenizers`` library.  Most tokenizers
 never join characters across white space, so a text's ids are the ids of its
@@ -16,6 +16,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from subscriber_analytics.llm.text_blocks import text_blocks
 
@@ -24,6 +25,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 BLOCK_BYTES = 1 << 22
 # Words tokenized in one call.
 CALL_WORDS = 500
+# Words a worker remembers from earlier blocks (about 40 bytes each).
+MAX_WORDS = 1_000_000
 
 
 def _bytes(*values: int) -> np.ndarray:
@@ -74,6 +77,13 @@ class BlockTokenizer:
         self.by_letters = len(self.line) == 1 and (
             np.array_equal(np.concatenate(self._plain_ids(probe)[:1]), np.concatenate([*map(self.encode, probe)])))
 
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no words: their names, all their ids, and each word's first id and number of ids."""
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.first, self.count = np.zeros(0, dtype=np.uint32), *np.zeros((2, 0), dtype=np.int64)
+
     def _composes(self, text: str, parts: list[str]) -> bool:
         return np.array_equal(self.encode(text), np.concatenate([*map(self.encode, parts)]))
 
@@ -119,7 +129,7 @@ class BlockTokenizer:
         cut[offsets] = True
         if self.by_word and self.marks_apart:
             begin = np.flatnonzero(cut)
-            last = np.maximum.accumulate(np.where(MARK[data], -1, np.arange(len(data))))[begin[1:] - 1]
+            last = np.maximum.accumulate(np.where(MARK[data], np.int32(-1), np.arange(len(data), dtype=np.int32)))[begin[1:] - 1]
             apart = (last >= begin[:-1]) & (last < begin[1:] - 1) & ASCII_LETTER[data[last]]
             cut[last[apart] + 1] = True
         return cut
@@ -143,11 +153,20 @@ class BlockTokenizer:
         begin = np.flatnonzero(cut)
         column = pa.Array.from_buffers(pa.large_string(), len(begin) - 1, [None, pa.py_buffer(begin), pa.py_buffer(words)])
         coded = column.dictionary_encode()
-        ids, first, count = self._word_ids(coded.dictionary.to_pylist())
-        word = coded.indices.to_numpy()
-        size = count[word]
+        place = pc.index_in(coded.dictionary, value_set=self.words)
+        new = coded.dictionary.filter(place.is_null())
+        place = place.fill_null(-1).to_numpy().copy()
+        place[place < 0] = len(self.words) + np.arange(len(new))
+        ids, first, count = self._word_ids(new.to_pylist())
+        self.first = np.concatenate((self.first, first + len(self.ids)))
+        self.ids, self.count = np.concatenate((self.ids, ids)), np.concatenate((self.count, count))
+        self.words = pa.concat_arrays([self.words, new])
+        word = place[coded.indices.to_numpy()]
+        size = self.count[word]
         ends = np.concatenate(([0], np.cumsum(size)))
-        ids = ids[np.repeat(first[word] - ends[:-1], size) + np.arange(ends[-1])]
+        ids = self.ids[np.repeat(self.first[word] - ends[:-1], size) + np.arange(ends[-1])]
+        if len(self.words) > MAX_WORDS:
+            self._forget()
         return ids, ends[np.searchsorted(begin, offsets)]
 
 
