@@ -71,7 +71,11 @@ def fold_trees(nodes: DataFrame, fan: int = FAN) -> tuple[DataFrame, list[DataFr
 
 
 def with_proofs(nodes: DataFrame, levels: list[DataFrame], fan: int = FAN) -> DataFrame:
-    """Add ``steps`` to nodes ``(tree, nth, ...)``: their siblings on every level up to the tree's root."""
+    """Add ``steps`` to nodes ``(tree, nth, ...)``: their siblings on every level up to the tree's root.
+
+    Each level's proofs are written before the next lower level takes them on,
+    so no plan spans more than two levels.
+    """
     none = F.array().cast(STEPS)
     above = None
     for level in reversed(levels):
@@ -79,7 +83,7 @@ def with_proofs(nodes: DataFrame, levels: list[DataFrame], fan: int = FAN) -> Da
         if above is not None:
             parents = above.select("tree", F.col("nth").alias("parent"), F.col("steps").alias("more"))
             own = (own.withColumn("parent", F.expr(f"nth div {fan}")).join(parents, ["tree", "parent"], "left")
-                   .select("tree", "nth", F.concat("steps", F.coalesce("more", none)).alias("steps")))
+                   .select("tree", "nth", F.concat("steps", F.coalesce("more", none)).alias("steps")).checkpoint())
         above = own
     if above is None:
         return nodes.withColumn("steps", none)

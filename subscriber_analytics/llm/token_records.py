@@ -2,7 +2,8 @@
 
 Each record is framed like those of TFRecord files: the payload's length in
 eight bytes, a masked CRC-32C of that length, the payload, and its masked
-CRC-32C.  The payload is a document's token ids, four bytes each, lowest first.
+CRC-32C.  The payload is a document's token ids, lowest byte first: two bytes
+each where the tokenizer's whole vocabulary fits, otherwise four.
 
 Files follow the order of ids.  The index names file and offset of every
 record, so any part of it can be read back in any order.  A task that runs
@@ -25,13 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subscriber_analytics.llm.tokenizing import read_tokenizer, token_blocks
+from subscriber_analytics.llm.tokenizing import block_tokenizer, read_tokenizer, token_blocks
 from subscriber_analytics.session import work_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
-# Four-byte words around a payload: length (two), its checksum; the payload's checksum.
-BEFORE, AFTER = 3, 1
+# Records are handled as two-byte units. Around a payload: length (four), its checksum; the payload's checksum.
+BEFORE, AFTER = 6, 2
 # Bytes of neighbouring records read together.
 READ_BYTES = 1 << 23
 
@@ -43,64 +44,68 @@ def _advance(tables: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=40)
-def _over_words(power: int) -> np.ndarray:
-    """Tables that carry a CRC-32C register over ``2**power`` four-byte words of zeros."""
+def _over_units(power: int) -> np.ndarray:
+    """Tables that carry a CRC-32C register over ``2**power`` units of zeros."""
     if power:
-        half = _over_words(power - 1)
+        half = _over_units(power - 1)
         return np.array([_advance(half, part) for part in half])
     table = np.arange(256, dtype=np.uint32)
     for _ in range(8):
         table = table >> 1 ^ np.where(table & 1, np.uint32(0x82F63B78), np.uint32(0))
     values = np.arange(1 << 16, dtype=np.uint32) << np.array([[0], [16]], dtype=np.uint32)
-    for _ in range(4):
+    for _ in range(2):
         values = values >> 8 ^ table[values & 255]
     return values
 
 
-def masked_crc32c(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Masked CRC-32C of many runs of four-byte words.
+def masked_crc32c(units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Masked CRC-32C of many runs of two-byte units.
 
-    Neighbouring words are folded in pairs, then the pairs in pairs, for all
+    Neighbouring units are folded in pairs, then the pairs in pairs, for all
     runs at once; a run of odd length gets a zero in front, which changes nothing.
     """
     count = np.diff(offsets)
-    items = words[offsets[0]:offsets[-1]].astype(np.uint32)
+    items = units[offsets[0]:offsets[-1]].astype(np.uint32)
     items[(offsets[:-1] - offsets[0])[count > 0]] ^= np.uint32(0xFFFFFFFF)
     power = 0
     while count.max(initial=0) > 1:
         odd = count & 1
         even = np.zeros(int((count + odd).sum()), dtype=np.uint32)
         even[np.arange(len(items)) + np.repeat(np.cumsum(odd), count)] = items
-        items = _advance(_over_words(power), np.ascontiguousarray(even[::2])) ^ even[1::2]
+        items = _advance(_over_units(power), np.ascontiguousarray(even[::2])) ^ even[1::2]
         count = (count + odd) // 2
         power += 1
     crc = np.zeros(len(count), dtype=np.uint32)
-    crc[count == 1] = _advance(_over_words(0), items) ^ np.uint32(0xFFFFFFFF)
+    crc[count == 1] = _advance(_over_units(0), items) ^ np.uint32(0xFFFFFFFF)
     return (crc >> 15 | crc << 17) + np.uint32(0xA282EAD8)
 
 
-def frame(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Records of many sequences as four-byte words, and where each record begins."""
+def _halves(values: np.ndarray) -> np.ndarray:
+    """Two units, lowest first, for each 32-bit value."""
+    return values.astype("<u4").view("<u2").reshape(-1, 2)
+
+
+def frame(units: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Records of many payloads given in a row, and where each record begins; all in units."""
     size = np.diff(at)
-    begin = at - at[0] + np.arange(len(at)) * (BEFORE + AFTER)
-    out = np.empty(begin[-1], dtype="<u4")
-    length = np.zeros((len(size), 2), dtype=np.uint32)
-    length[:, 0], length[:, 1] = 4 * size & 0xFFFFFFFF, 4 * size >> 32
-    out[begin[:-1]], out[begin[:-1] + 1] = length.T
-    out[begin[:-1] + 2] = masked_crc32c(length.ravel(), 2 * np.arange(len(size) + 1))
-    out[np.arange(len(ids)) + np.repeat(begin[:-1] + BEFORE - at[:-1], size)] = ids
-    out[begin[1:] - 1] = masked_crc32c(ids, at)
+    begin = at + np.arange(len(at)) * (BEFORE + AFTER)
+    out = np.empty(begin[-1], dtype="<u2")
+    length = np.concatenate((_halves(2 * size & 0xFFFFFFFF), _halves(2 * size >> 32)), axis=1)
+    front = np.concatenate((length, _halves(masked_crc32c(length.ravel(), 4 * np.arange(len(size) + 1)))), axis=1)
+    out[begin[:-1, None] + np.arange(BEFORE)] = front
+    out[np.arange(len(units)) + np.repeat(begin[:-1] + BEFORE - at[:-1], size)] = units
+    out[begin[1:, None] - np.arange(AFTER, 0, -1)] = _halves(masked_crc32c(units, at))
     return out, begin
 
 
-def unframe(words: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sequences of neighbouring records and their offsets, after all checksums held."""
+def unframe(records: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Payloads of neighbouring records and their offsets, after all checksums held."""
     at = np.concatenate(([0], np.cumsum(size)))
-    ids = words[np.arange(at[-1]) + np.repeat(begin + BEFORE - at[:-1], size)]
-    expected, _ = frame(ids, at)
-    if not np.array_equal(expected, words):
+    units = records[np.arange(at[-1]) + np.repeat(begin + BEFORE - at[:-1], size)]
+    expected, _ = frame(units, at)
+    if not np.array_equal(expected, records):
         raise ValueError("a token record does not match its length or checksum")
-    return ids, at
+    return units, at
 
 
 def _parts(docs: DataFrame, id_col: str, text_col: str, parts: int) -> DataFrame:
@@ -129,9 +134,9 @@ def write_token_records(docs: DataFrame, folder: str, id_col: str = "doc_id", te
                         files: int | None = None) -> DataFrame:
     """Write every document's token ids to ``<folder>/data`` and return the index in ``<folder>/index``.
 
-    The index has ``(<id>, start, n_tokens, part, file, offset)``: ``start``
-    counts the tokens of all documents before, ``offset`` the bytes before the
-    record in its file.  Ids are whole numbers and ascend through the files;
+    The index has ``(<id>, start, n_tokens, part, file, offset, id_bytes)``:
+    ``start`` counts the tokens of all documents before, ``offset`` the bytes
+    before the record in its file, ``id_bytes`` those of a token id.  Ids are whole numbers and ascend through the files;
     rows without an id come first, rows with equal ids stand together.  A null
     text is empty and consists of ``end_id`` alone.  ``files`` defaults to the
     session's shuffle partitions; ``folder`` must be new, and reachable from
@@ -147,33 +152,37 @@ def write_token_records(docs: DataFrame, folder: str, id_col: str = "doc_id", te
         store, base = fs.FileSystem.from_uri(folder)
         store.create_dir(f"{base}/data")
         name = f"part-{part:06d}-{uuid4().hex}.tfrecord"
-        tokens = words = 0
+        largest = max(end_id + 1, block_tokenizer(content.value).tokenizer.get_vocab_size())
+        width = 2 if largest <= 1 << 16 else 4
+        tokens = units = 0
         with store.open_output_stream(f"{base}/data/{name}") as out:
             for batch in batches:
                 for row, at, ids in token_blocks(batch.column(1), content.value, end_id):
-                    records, begin = frame(ids, at)
+                    records, begin = frame(ids.astype(f"<u{width}").view("<u2"), at * (width // 2))
                     out.write(records)
                     n = len(at) - 1
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).slice(row, n), pa.array(tokens + at[:-1]), pa.array(np.diff(at)),
                          pa.array(np.full(n, part, dtype=np.int32)), pa.array([name] * n),
-                         pa.array(4 * (words + begin[:-1]))],
-                        names=["id", "start", "n_tokens", "part", "file", "offset"])
-                    tokens, words = tokens + len(ids), words + len(records)
+                         pa.array(2 * (units + begin[:-1])), pa.array(np.full(n, width, dtype=np.int32))],
+                        names=["id", "start", "n_tokens", "part", "file", "offset", "id_bytes"])
+                    tokens, units = tokens + len(ids), units + len(records)
 
     written = (_parts(docs, id_col, text_col, files).select("id", "text")
-               .mapInArrow(write, "id long, start long, n_tokens long, part int, file string, offset long").checkpoint())
+               .mapInArrow(write, "id long, start long, n_tokens long, part int, file string, offset long, id_bytes int")
+               .checkpoint())
     totals = sorted(map(tuple, written.groupBy("part").agg(F.sum("n_tokens")).collect()))
     bases = list(zip([part for part, _ in totals], accumulate([0, *[n for _, n in totals]])))
     base = spark.createDataFrame(bases, "part int, base long")
     index = written.join(F.broadcast(base), "part").select(
-        F.col("id").alias(id_col), (F.col("start") + F.col("base")).alias("start"), "n_tokens", "part", "file", "offset")
+        F.col("id").alias(id_col), (F.col("start") + F.col("base")).alias("start"), "n_tokens", "part", "file", "offset",
+        "id_bytes")
     index.write.parquet(f"{folder}/index")
     return spark.read.parquet(f"{folder}/index")
 
 
 def read_token_records(index: DataFrame, folder: str) -> DataFrame:
-    """Add ``ids`` (packed token ids) to rows of an index, in the order and partitions they come in.
+    """Add ``ids`` to rows of an index, in the order and partitions they come in: token ids of four bytes each.
 
     Neighbouring records are read together.  A damaged record ends the job.
     """
@@ -185,8 +194,9 @@ def read_token_records(index: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             file = batch.column("file").to_pylist()
             begin = batch.column("offset").to_numpy()
-            size = batch.column("n_tokens").to_numpy()
-            end = begin + 4 * (size + BEFORE + AFTER)
+            count, width = batch.column("n_tokens").to_numpy(), batch.column("id_bytes").to_numpy()
+            size = count * width // 2
+            end = begin + 2 * (size + BEFORE + AFTER)
             first = 0
             while first < len(file):
                 last = first + 1
@@ -195,8 +205,10 @@ def read_token_records(index: DataFrame, folder: str) -> DataFrame:
                     last += 1
                 with store.open_input_file(f"{base}/data/{file[first]}") as source:
                     raw = source.read_at(int(end[last - 1] - begin[first]), int(begin[first]))
-                ids, at = unframe(np.frombuffer(raw, dtype="<u4"), (begin[first:last] - begin[first]) // 4,
-                                  size[first:last])
+                units, _ = unframe(np.frombuffer(raw, dtype="<u2"), (begin[first:last] - begin[first]) // 2,
+                                   size[first:last])
+                ids = units.view(f"<u{width[first]}").astype("<u4")
+                at = np.concatenate(([0], np.cumsum(count[first:last])))
                 packed = pa.Array.from_buffers(pa.large_binary(), last - first,
                                                [None, pa.py_buffer(4 * at), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays([*batch.slice(first, last - first).columns, packed.cast(pa.binary())],

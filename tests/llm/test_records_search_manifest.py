@@ -29,9 +29,9 @@ def plain_crc32c(data: bytes) -> int:
 
 def test_checksums_match_the_bytewise_definition():
     assert plain_crc32c(b"123456789") == 0xE3069283
-    values = np.random.default_rng(1).integers(0, 1 << 32, 300, dtype=np.uint32)
+    values = np.random.default_rng(1).integers(0, 1 << 16, 300, dtype=np.uint16)
     at = np.array([0, 0, 1, 3, 10, 11, 11, 80, 300])
-    crc = [plain_crc32c(values[begin:end].astype("<u4").tobytes()) for begin, end in zip(at[:-1], at[1:])]
+    crc = [plain_crc32c(values[begin:end].astype("<u2").tobytes()) for begin, end in zip(at[:-1], at[1:])]
     masked = [((c >> 15 | c << 17) + 0xA282EAD8) & 0xFFFFFFFF for c in crc]
     assert token_records.masked_crc32c(values, at).tolist() == masked
 
@@ -41,7 +41,7 @@ def test_token_records_come_back_in_any_order(spark, tmp_path):
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     folder = str(tmp_path / "records")
     index = token_records.write_token_records(frame(spark), folder, files=5)
-    assert index.columns == ["doc_id", "start", "n_tokens", "part", "file", "offset"]
+    assert index.columns == ["doc_id", "start", "n_tokens", "part", "file", "offset", "id_bytes"]
     found = token_records.read_token_records(index.orderBy(F.rand(3)), folder).collect()
     assert Counter((r.doc_id, bytes(r.ids)) for r in found) == Counter(
         (doc, np.array(known.encode(text or "", add_special_tokens=False).ids + [0], dtype="<u4").tobytes())
@@ -53,7 +53,7 @@ def test_token_records_come_back_in_any_order(spark, tmp_path):
     # Change one byte of a copy of the first file: made-up damage that the checksums must report.
     name = found[0].file
     data = bytearray((tmp_path / "records" / "data" / name).read_bytes())
-    data[14] ^= 1
+    data[12] ^= 1
     damaged = tmp_path / "damaged" / "data"
     damaged.mkdir(parents=True)
     (damaged / name).write_bytes(data)
