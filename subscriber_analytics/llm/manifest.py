@@ -24,6 +24,8 @@ from subscriber_analytics.operators.ordered import number_rows
 from subscriber_analytics.session import work_dir
 
 FAN = 3
+# Levels with no more nodes than this are joined in one task, without a shuffle.
+SMALL_LEVEL = 20_000
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 STEPS = "array<struct<before:string,after:string>>"
 
@@ -57,13 +59,15 @@ def fold_trees(nodes: DataFrame, fan: int = FAN) -> tuple[DataFrame, list[DataFr
     siblings, lowest first.  A tree of one node is its own root.
     """
     levels, roots = [], []
-    largest = nodes.agg(F.max("size")).first()[0] or 0
+    largest, total, trees = nodes.agg(F.coalesce(F.max("size"), F.lit(0)), F.count("*"), F.count_if(F.col("nth") == 0)).first()
     while True:
         roots.append(nodes.filter("size = 1").select("tree", "digest"))
         if largest <= 1:
             return reduce(DataFrame.union, roots), levels
         largest = -(-largest // fan)
-        level = _with_siblings(nodes.filter("size > 1"), fan).checkpoint()
+        several = nodes.filter("size > 1")
+        level = _with_siblings(several.coalesce(1) if total <= SMALL_LEVEL else several, fan).checkpoint()
+        total = total // fan + trees
         levels.append(level)
         nodes = level.filter(F.col("nth") % fan == 0).select(
             "tree", F.expr(f"nth div {fan}").alias("nth"), F.expr(f"(size + {fan - 1}) div {fan}").alias("size"),

@@ -199,21 +199,42 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marked = add_fingerprints(texts, shingle=shingle, keep_text=False).checkpoint()
+    groups = _fingerprint_groups(marked, max_distance).select("fingerprint", "component_id")
+    return marked.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def _fingerprint_groups(marked: DataFrame, max_distance: int) -> DataFrame:
+    """``(fingerprint, root, component_id)``: linked fingerprints share a root; the smallest id among them."""
     owners = marked.groupBy("fingerprint").agg(F.min("id").alias("first")).checkpoint()
     groups = connected_components(link_fingerprints(owners.select("fingerprint"), max_distance))
     rooted = (owners.join(groups, F.col("fingerprint") == F.col("node"), "left")
               .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(least, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    return rooted.join(least, "root").select("fingerprint", "root", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Keep the document with the smallest id of every group, and every row without an id."""
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle, max_distance)
-    copies = groups.filter(F.col(id_col) > F.col("component_id")).select(id_col).distinct()
-    return docs.join(copies, id_col, "left_anti").select(docs.columns)
+    """Keep exactly one row of every group of near copies: the one with the smallest id.
+
+    Rows without an id come last.  Among rows of one id, and among repeated
+    rows, any one stays; a different text under the same id is judged on its own.
+    """
+    # Two hashes of the whole row stand for it, so texts are not shuffled to find the copies.
+    row = {"row_a": F.xxhash64(*docs.columns), "row_b": F.xxhash64(F.lit(1), *docs.columns)}
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *[h.alias(n) for n, h in row.items()])
+    marked = add_fingerprints(texts, shingle=shingle, keep_text=False).checkpoint()
+    rows = (marked.groupBy("row_a", "row_b", "fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("times"))
+            .join(_fingerprint_groups(marked, max_distance).select("fingerprint", "root"), "fingerprint"))
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "row_a", "row_b").alias("place")
+    kept = rows.groupBy("root").agg(F.min(place).alias("kept"))
+    judged = rows.select("root", "times", place).join(kept, "root").withColumn("stays", F.col("place") == F.col("kept"))
+    # Only rows that go, and repeated rows of which one stays, have to be looked up.
+    found = judged.filter(~F.col("stays") | (F.col("times") > 1)).select("place.row_a", "place.row_b", "stays").checkpoint()
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), *[h.alias(n) for n, h in row.items()])
+    single = keyed.join(found, ["row_a", "row_b"], "left_anti")
+    one_of_many = keyed.join(found.filter("stays"), ["row_a", "row_b"], "left_semi").dropDuplicates(["row_a", "row_b"])
+    return single.union(one_of_many).select("doc.*")
 
 
 def run_simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -128,7 +128,7 @@ def test_near_copies_form_groups(spark):
     found = simhash.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((str(r.doc_id), r.fingerprint % (1 << 64), str(r.component_id)) for r in found) == expected
     kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA))
-    assert {r.doc_id for r in kept.collect()} == {min(d for d in g if d is not None) for g in groups.values()} | {None}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(min(d for d in g if d is not None) for g in groups.values())
 
 
 def test_masks_cover_every_pair_of_bits():
@@ -160,3 +160,16 @@ def test_empty_table(spark):
     assert repeated_passages.remove_repeated_passages(none, sketch_bits=SKETCH_BITS).count() == 0
     assert shared_substrings.remove_shared_substrings(none, sketch_bits=SKETCH_BITS).count() == 0
     assert simhash.near_duplicate_groups(none).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    copied, other = words(80, 21), words(80, 22)
+    rows = [(5, copied, "en", "s", None), (5, copied, "en", "s", None), (7, copied + " end", "en", "s", None),
+            (None, copied, "en", "s", None), (7, other, "en", "s", None), (None, words(80, 23), None, None, None),
+            (9, None, None, None, None), (10, "", None, None, None)]
+    docs = frame(spark, rows)
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(5, copied), (7, other), (None, rows[5][1]), (9, None)], key=str)
+    assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
