@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from subscriber_analytics.plans import refresh, table_tests
 from subscriber_analytics.plans import calendars as K
 from subscriber_analytics.plans import expectation_reports, lifecycle, measure_reports, quarantine, receivables
 from subscriber_analytics.plans import checks as C
@@ -98,5 +99,7 @@ CASES = {
     "measures_by_linked_attribute": (measure_reports.run_measures_by_linked_attribute, measure_reports.MEASURES_BY_LINKED_ATTRIBUTE_SQL),
     "outage_recurrence_by_region": (N.run_outage_recurrence_by_region, N.OUTAGE_RECURRENCE_BY_REGION_SQL),
     "silver_reject_quarantine": (quarantine.run_silver_reject_quarantine, quarantine.SILVER_REJECT_QUARANTINE_SQL),
+    "customer_360_refresh": (refresh.run_customer_360_refresh, refresh.CUSTOMER_360_REFRESH_SQL),
+    "generic_table_tests": (table_tests.run_generic_table_tests, table_tests.GENERIC_TABLE_TESTS_SQL),
     "usage_incremental_merge": (J.run_usage_incremental_merge, J.USAGE_INCREMENTAL_MERGE_SQL),
 }
