@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subscriber_analytics.llm.tokenizing import read_tokenizer, token_blocks
+from subscriber_analytics.llm.tokenizing import BlockTokenizer, read_tokenizer, token_blocks
 from subscriber_analytics.session import work_dir
 
 SEQUENCE_TOKENS = 4096
@@ -80,8 +80,9 @@ def tokenized_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str
     content = spark.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = BlockTokenizer(content.value)
         for batch in batches:
-            for row, at, ids in token_blocks(batch.column(1), content.value, end_id):
+            for row, at, ids in token_blocks(batch.column(1), tokenizer, end_id):
                 total = np.diff(at)
                 pieces = -(-total // capacity)
                 of = np.repeat(np.arange(len(total)), pieces)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_analytics.llm.tokenizing import read_tokenizer, token_blocks, tokenizer_version
+from subscriber_analytics.llm.tokenizing import BlockTokenizer, read_tokenizer, token_blocks, tokenizer_version
 from subscriber_analytics.session import work_dir
 from subscriber_analytics.streaming.tables import VersionedTable
 
@@ -38,9 +38,10 @@ def signed_counts(changes: DataFrame, tokenizer_file: str | None = None) -> Data
     shared = changes.sparkSession.sparkContext.broadcast(content)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = BlockTokenizer(shared.value)
         for batch in batches:
             tokens = [np.zeros(0, dtype=np.int64),
-                      *(np.diff(at) for _, at, _ in token_blocks(batch.column(3), shared.value))]
+                      *(np.diff(at) for _, at, _ in token_blocks(batch.column(3), tokenizer))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(np.concatenate(tokens))],
                                              names=["source", "lang", "sign", "tokens"])
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subscriber_analytics.llm.tokenizing import block_tokenizer, read_tokenizer, token_blocks
+from subscriber_analytics.llm.tokenizing import BlockTokenizer, read_tokenizer, token_blocks
 from subscriber_analytics.session import work_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -152,12 +152,13 @@ def write_token_records(docs: DataFrame, folder: str, id_col: str = "doc_id", te
         store, base = fs.FileSystem.from_uri(folder)
         store.create_dir(f"{base}/data")
         name = f"part-{part:06d}-{uuid4().hex}.tfrecord"
-        largest = max(end_id + 1, block_tokenizer(content.value).tokenizer.get_vocab_size())
+        tokenizer = BlockTokenizer(content.value)
+        largest = max(end_id + 1, tokenizer.tokenizer.get_vocab_size())
         width = 2 if largest <= 1 << 16 else 4
         tokens = units = 0
         with store.open_output_stream(f"{base}/data/{name}") as out:
             for batch in batches:
-                for row, at, ids in token_blocks(batch.column(1), content.value, end_id):
+                for row, at, ids in token_blocks(batch.column(1), tokenizer, end_id):
                     records, begin = frame(ids.astype(f"<u{width}").view("<u2"), at * (width // 2))
                     out.write(records)
                     n = len(at) - 1

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -25,7 +24,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 BLOCK_BYTES = 1 << 22
 # Words tokenized in one call.
 CALL_WORDS = 500
-# Words a worker remembers from earlier blocks (about 40 bytes each).
+# Words remembered from earlier blocks (about 40 bytes each).
 MAX_WORDS = 1_000_000
 
 
@@ -56,11 +55,15 @@ def tokenizer_version(content: str) -> str:
 
 
 class BlockTokenizer:
-    """Token ids for blocks of texts given as bytes and offsets."""
+    """Token ids for blocks of texts given as bytes and offsets.
+
+    Made from a tokenizer file's content.  Each task makes its own (a quarter
+    of a second), so that workers hold no words once a task has ended.
+    """
 
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_str(content)
         self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = self._composes("Ab c'd, x\nY  1é\n  .", ["Ab", " c'd,", " x", "\n", "Y ", " 1é\n ", " ."])
@@ -68,8 +71,7 @@ class BlockTokenizer:
         self.folds_case = self._composes("ABÉ", ["abé"])
         self.drops_space = self._composes(" ab \n", ["ab"])
         # The same model without the rules that only matter beyond plain letters.
-        self.letters = Tokenizer.from_str(content)
-        self.letters.normalizer = normalizers.Sequence([])
+        self.letters = Tokenizer(self.tokenizer.model)
         self.letters.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.Split("\n", "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.line = self.letters.encode("\n", add_special_tokens=False).ids
@@ -170,20 +172,14 @@ class BlockTokenizer:
         return ids, ends[np.searchsorted(begin, offsets)]
 
 
-@lru_cache(maxsize=1)
-def block_tokenizer(content: str) -> BlockTokenizer:
-    """The worker's own tokenizer."""
-    return BlockTokenizer(content)
-
-
-def token_blocks(texts: pa.Array, tokenizer: str, end_id: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def token_blocks(texts: pa.Array, tokenizer: BlockTokenizer,
+                 end_id: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, offsets, ids)`` for runs of texts; each text's ids end with ``end_id`` if there is one.
 
-    ``tokenizer`` is a tokenizer file's content.  A null text is empty.
+    A null text is empty.
     """
-    known = block_tokenizer(tokenizer)
     for row, offsets, data in text_blocks(texts, BLOCK_BYTES):
-        ids, at = known.block(offsets, data)
+        ids, at = tokenizer.block(offsets, data)
         if end_id is not None:
             ids, at = np.insert(ids, at[1:], end_id), at + np.arange(len(at))
         yield row, at, ids

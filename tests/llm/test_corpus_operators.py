@@ -123,10 +123,10 @@ def test_blocks_have_the_ids_of_whole_texts(name):
     letters = [chr(c) for c in range(0x21, 0x3100) if unicodedata.category(chr(c))[0] in "LMN"]
     texts += [f"x {letter}., {letter}" for letter in letters]
     content = tokenizing.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    whole = tokenizing.block_tokenizer(content).tokenizer
-    expected = [found.ids + [7] for found in whole.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    known = tokenizing.BlockTokenizer(content)
+    expected = [found.ids + [7] for found in known.tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
     found = []
-    for row, at, ids in tokenizing.token_blocks(pa.array(texts), content, end_id=7):
+    for row, at, ids in tokenizing.token_blocks(pa.array(texts), known, end_id=7):
         assert row == len(found)
         found += [ids[begin:end].tolist() for begin, end in zip(at[:-1], at[1:])]
     assert found == expected
