@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from subscriber_analytics.functions.exprs import lit_date
 from subscriber_analytics.operators.reshape import with_scalars
 from subscriber_analytics.plans import kpis, risk
-from subscriber_analytics.plans.star import star_from_dir
+from subscriber_analytics.plans.star import PublishedStar
 from subscriber_analytics.session import AS_OF
 from subscriber_analytics.sources.bronze import read_source
 
@@ -149,7 +149,7 @@ def kpi_tables(spark: SparkSession, base_dir: str, as_of=AS_OF) -> dict:
     def src(n):
         return read_source(spark, base_dir, n)
 
-    star = star_from_dir(spark, base_dir, as_of)
+    star = PublishedStar(spark, base_dir, as_of)
     history = risk.network_churn_risk_score(star, as_of, history=True,
                                             peak_reads=risk.validated_reads(spark, base_dir))
     return {

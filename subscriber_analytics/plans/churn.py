@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from subscriber_analytics.functions.exprs import lit_date
 from subscriber_analytics.plans.customer_marts import customer_360, daily_usage_per_assignment
-from subscriber_analytics.plans.star import star_from_dir
+from subscriber_analytics.plans.star import PublishedStar, rows_since
 from subscriber_analytics.session import AS_OF, input_tag, work_dir
 from subscriber_analytics.sources.bronze import read_source
 
@@ -52,10 +52,10 @@ def churn_features(c360: DataFrame, star: dict, as_of=AS_OF) -> DataFrame:
     st = F.col("status")
     tenure = F.datediff(F.coalesce(F.col("end_date"), a), F.col("start_date"))
     services = asg.groupBy("customer_key").agg(
-        F.count_distinct("assignment_id").alias("total_assignments"),
-        F.count_distinct(F.when(st == "Active", F.col("assignment_id"))).alias("active_assignments"),
-        F.count_distinct(F.when(st == "Suspended", F.col("assignment_id"))).alias("suspended_assignments"),
-        F.count_distinct(F.when(st == "Terminated", F.col("assignment_id"))).alias("terminated_assignments"),
+        F.count("assignment_id").alias("total_assignments"),
+        F.count(F.when(st == "Active", F.col("assignment_id"))).alias("active_assignments"),
+        F.count(F.when(st == "Suspended", F.col("assignment_id"))).alias("suspended_assignments"),
+        F.count(F.when(st == "Terminated", F.col("assignment_id"))).alias("terminated_assignments"),
         F.count_distinct("service_type").alias("service_types"),
         F.count(F.when(_since(F.col("start_date"), as_of, 12), 1)).alias("starts_12m"),
         F.count(F.when(_since(F.col("end_date"), as_of, 12) & (F.col("end_date") <= a), 1)).alias("ends_12m"),
@@ -91,7 +91,7 @@ def churn_features(c360: DataFrame, star: dict, as_of=AS_OF) -> DataFrame:
         "campaign_response_rate",
         F.when(F.col("campaigns_targeted") > 0, F.col("campaign_responses") * 100.0 / F.col("campaigns_targeted"))
          .otherwise(0.0))
-    out = (star["factnetworkoutage"].filter(F.col("start_time") >= F.add_months(a, -12).cast("timestamp_ntz"))
+    out = (rows_since(star["factnetworkoutage"], "start_time", F.add_months(a, -12))
            .join(owners, "assignment_id")
            .groupBy("customer_key").agg(
                F.count(F.lit(1)).alias("outages_12m"),
@@ -115,7 +115,7 @@ def churn_features(c360: DataFrame, star: dict, as_of=AS_OF) -> DataFrame:
 
 
 def run_churn_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    star = star_from_dir(spark, base_dir)
+    star = PublishedStar(spark, base_dir)
     return churn_features(customer_360(star), star)
 
 

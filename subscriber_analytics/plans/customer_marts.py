@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.functions.exprs import lit_date
-from subscriber_analytics.plans.star import star_from_dir
+from subscriber_analytics.plans.star import PublishedStar, rows_since
 from subscriber_analytics.session import AS_OF
 
 # Accuracy of the segment-median sketch: rank error at most 1/accuracy.
@@ -36,7 +36,7 @@ def customer_revenue(fact_invoice: DataFrame, as_of=AS_OF) -> DataFrame:
     amt = F.col("total_amount")
     return (fact_invoice.filter(F.col("date_key").isNotNull())
             .groupBy("customer_key").agg(
-                F.count_distinct("invoice_id").alias("total_invoices"),
+                F.count("invoice_id").alias("total_invoices"),
                 F.sum(amt).alias("total_revenue"),
                 F.avg(amt).alias("avg_invoice_amount"),
                 F.min(d).alias("first_invoice_date"),
@@ -62,10 +62,10 @@ def customer_support(tickets: DataFrame, as_of=AS_OF) -> DataFrame:
     created = F.to_date("created_date")
     return (tickets.filter(F.col("created_date_key").isNotNull())
             .groupBy("customer_key").agg(
-                F.count_distinct("ticket_id").alias("total_tickets"),
-                F.count_distinct(F.when(F.col("priority") == "High", F.col("ticket_id"))).alias("high_priority_tickets"),
-                F.count_distinct(F.when(F.col("status") == "Resolved", F.col("ticket_id"))).alias("resolved_tickets"),
-                F.count_distinct(F.when(created >= _months_back(as_of, 6), F.col("ticket_id"))).alias("tickets_last_6_months"),
+                F.count("ticket_id").alias("total_tickets"),
+                F.count(F.when(F.col("priority") == "High", F.col("ticket_id"))).alias("high_priority_tickets"),
+                F.count(F.when(F.col("status") == "Resolved", F.col("ticket_id"))).alias("resolved_tickets"),
+                F.count(F.when(created >= _months_back(as_of, 6), F.col("ticket_id"))).alias("tickets_last_6_months"),
                 F.avg(F.when(F.col("resolution_date_key").isNotNull(),
                              F.datediff(F.to_date("resolution_date"), created))).alias("avg_resolution_days")))
 
@@ -89,7 +89,7 @@ def daily_usage_per_assignment(usage: DataFrame, since=None) -> DataFrame:
     """
     u = usage.filter(F.col("usage_date_key").isNotNull())
     if since is not None:
-        u = u.filter(F.col("usage_date") >= since)
+        u = rows_since(u, "usage_date", since)
     return u.groupBy("assignment_id", "usage_date").agg(
         F.sum("data_consumed").alias("data_consumed"), F.count(F.lit(1)).alias("reads"),
         F.sum("usage_cost").alias("usage_cost"), F.max("usage_peak").alias("usage_peak"))
@@ -257,7 +257,7 @@ def segment_performance(segments: DataFrame) -> DataFrame:
 
 
 def run_customer_360(spark: SparkSession, base_dir: str) -> DataFrame:
-    return customer_360(star_from_dir(spark, base_dir))
+    return customer_360(PublishedStar(spark, base_dir))
 
 
 def run_segment_analysis(spark: SparkSession, base_dir: str) -> DataFrame:

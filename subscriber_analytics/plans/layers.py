@@ -1,9 +1,9 @@
 """Layer builds: staging, the silver layer, the KPI tables, the marts and the
 quality test run.
 
-Each build fully replaces its output tables under a folder it is given
-(by default a folder in the cluster's shared work directory, tagged by the
-input), so a rerun after a failure leaves the same tables.  Builds return
+Each build writes a new folder in the cluster's shared work directory, so
+tables of earlier runs stay as they are.  Given a folder, it fully replaces
+the tables there, so a rerun after a failure leaves the same ones.  Builds return
 one summary row per written table.  Tables that several outputs read (the
 conformed star and the customer-360 table) are written once and read back,
 which also cuts the lineage of everything built on them.
@@ -12,6 +12,7 @@ which also cuts the lineage of everything built on them.
 from __future__ import annotations
 
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def _summary(written: dict) -> DataFrame:
 
 
 def _out(spark: SparkSession, base_dir: str, layer: str, out: str | None) -> str:
-    return (out or work_dir(spark, "layers", input_tag(base_dir), layer)).rstrip("/")
+    return (out or work_dir(spark, "layers", input_tag(base_dir), layer, uuid4().hex)).rstrip("/")
 
 
 def run_stage_sources(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,8 +66,7 @@ def silver_layer_build(spark: SparkSession, base_dir: str, out: str | None = Non
     for name, (df, month_of, cluster) in facts.items():
         if month_of:
             staged = df.withColumn("_month", F.date_format(F.col(month_of), "yyyy-MM"))
-            written[name] = write_fact(staged, f"{path}/{name}", partition_by=["_month"], cluster_by=[cluster],
-                                       dist_key=df.columns[0]).drop("_month")
+            written[name] = write_fact(staged, f"{path}/{name}", partition_by=["_month"], cluster_by=[cluster]).drop("_month")
         else:
             written[name] = write_fact(df, f"{path}/{name}", cluster_by=[cluster], dist_key=cluster)
     return _summary(written)
@@ -95,10 +95,9 @@ def run_kpi_layer_build(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- marts
 def datamart_layer_build(spark: SparkSession, base_dir: str, out: str | None = None, as_of=AS_OF) -> DataFrame:
-    """Write the conformed star, the customer-360 table once, and every mart
-    that reads them."""
+    """Write the customer-360 table and every mart that reads it or the published star."""
     path = _out(spark, base_dir, "marts", out)
-    st = star.write_star(star.star_from_dir(spark, base_dir, as_of), f"{path}/star")
+    st = star.PublishedStar(spark, base_dir, as_of)
     c360_path = f"{path}/customer_360"
     customer_marts.customer_360(st, as_of).repartition("customer_key").write.mode("overwrite").parquet(c360_path)
     c360 = spark.read.parquet(c360_path)

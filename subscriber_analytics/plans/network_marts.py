@@ -30,7 +30,7 @@ from subscriber_analytics.functions.exprs import (epoch_micros, floor_div, hours
                                                   strict_least)
 from subscriber_analytics.operators.reshape import with_scalars
 from subscriber_analytics.plans.customer_marts import daily_usage_per_assignment
-from subscriber_analytics.plans.star import star_from_dir
+from subscriber_analytics.plans.star import PublishedStar, rows_since
 from subscriber_analytics.session import AS_OF
 from subscriber_analytics.sources.bronze import read_source
 
@@ -67,10 +67,9 @@ def raw_outage_set(outages: DataFrame, as_of=AS_OF) -> DataFrame:
 
 def star_outage_details(fact_outage: DataFrame, as_of=AS_OF) -> DataFrame:
     """Star outages with both dates, started in the 24 months before ``as_of``."""
-    since = F.add_months(lit_date(as_of), -24).cast("timestamp_ntz")
-    keep = (F.col("start_date_key").isNotNull() & F.col("end_date_key").isNotNull()
-            & (F.col("start_time") >= since))
-    return _with_outage_parts(fact_outage.filter(keep).drop("start_date_key", "end_date_key"))
+    recent = rows_since(fact_outage, "start_time", F.add_months(lit_date(as_of), -24))
+    keep = F.col("start_date_key").isNotNull() & F.col("end_date_key").isNotNull()
+    return _with_outage_parts(recent.filter(keep).drop("start_date_key", "end_date_key"))
 
 
 def service_context(star: dict) -> DataFrame:
@@ -271,7 +270,7 @@ def outage_root_cause(details: DataFrame, as_of=AS_OF) -> DataFrame:
         return F.count(F.when(cond, 1))
 
     ca = details.groupBy("cause", "outage_type", "region").agg(
-        F.count_distinct("outage_id").alias("total_outages"),
+        F.count("outage_id").alias("total_outages"),
         F.sum(dur).alias("total_duration_minutes"), F.avg(dur).alias("avg_duration_minutes"),
         F.percentile_approx(dur, 0.5, MEDIAN_ACCURACY).alias("median_duration_minutes"),
         F.max(dur).alias("max_duration_minutes"), F.min(dur).alias("min_duration_minutes"),
@@ -334,7 +333,7 @@ def outage_service_impact(details: DataFrame, context: DataFrame) -> DataFrame:
         return F.count(F.when(F.col("customer_tier") == t, F.col("outage_id")))
 
     return j.groupBy("cause", "service_type", "customer_segment").agg(
-        F.count_distinct("outage_id").alias("outages_affecting_service"),
+        F.count("outage_id").alias("outages_affecting_service"),
         F.count_distinct("assignment_id").alias("unique_assignments_affected"),
         F.count_distinct("customer_key").alias("unique_customers_affected"),
         F.sum(dur).alias("total_service_downtime_minutes"),
@@ -346,17 +345,8 @@ def outage_service_impact(details: DataFrame, context: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------- dashboard sections
-def _usage_since(star: dict, as_of, months: int = 24) -> DataFrame:
-    since = F.add_months(lit_date(as_of), -months)
-    return star["factnetworkusage"].filter(F.col("usage_date_key").isNotNull()
-                                           & (F.col("usage_date") >= since))
-
-
-def _usage_window_per_assignment(usage: DataFrame, since, until=None) -> DataFrame:
-    u = usage.filter(F.col("usage_date") >= since)
-    if until is not None:
-        u = u.filter(F.col("usage_date") < until)
-    daily = daily_usage_per_assignment(u)
+def _usage_window_per_assignment(star: dict, since) -> DataFrame:
+    daily = daily_usage_per_assignment(star["factnetworkusage"], since)
     return daily.groupBy("assignment_id").agg(
         F.sum("data_consumed").alias("usage_sum"), F.sum("reads").alias("usage_reads"),
         F.max("usage_peak").alias("usage_peak"), F.sum("usage_cost").alias("usage_cost"))
@@ -371,9 +361,9 @@ def regional_network_performance(star: dict, as_of=AS_OF) -> DataFrame:
     out = (details.join(ctx.select("assignment_id", "state"), "assignment_id", "left")
            .withColumn("area", F.coalesce("state", "region", F.lit("Unknown"))))
     o = out.groupBy("area").agg(
-        F.count_distinct("outage_id").alias("total_outages"),
-        F.count_distinct(F.when(F.col("outage_type") == "Unplanned", F.col("outage_id"))).alias("unplanned_outages"),
-        F.count_distinct(F.when(F.col("outage_type") == "Planned", F.col("outage_id"))).alias("planned_outages"),
+        F.count("outage_id").alias("total_outages"),
+        F.count(F.when(F.col("outage_type") == "Unplanned", F.col("outage_id"))).alias("unplanned_outages"),
+        F.count(F.when(F.col("outage_type") == "Planned", F.col("outage_id"))).alias("planned_outages"),
         F.sum("duration_hours").alias("total_outage_hours"),
         F.avg("duration_hours").alias("avg_outage_duration_hours"),
         F.sum("impacted_customers_count").alias("total_customers_impacted"),
@@ -381,12 +371,12 @@ def regional_network_performance(star: dict, as_of=AS_OF) -> DataFrame:
         F.count(F.when(recent, F.col("outage_id"))).alias("outages_last_30_days"),
         F.sum(F.when(recent, F.col("duration_hours")).otherwise(0)).alias("outage_hours_last_30_days"))
     first_region = details.groupBy("assignment_id").agg(F.min("region").alias("outage_region"))
-    use = _usage_window_per_assignment(_usage_since(star, as_of), F.date_sub(a, 30))
+    use = _usage_window_per_assignment(star, F.date_sub(a, 30))
     asg = (ctx.join(first_region, "assignment_id", "left").join(use, "assignment_id", "left")
            .withColumn("area", F.coalesce("state", "outage_region", F.lit("Unknown"))))
     s = asg.groupBy("area").agg(
-        F.count_distinct("assignment_id").alias("total_service_assignments"),
-        F.count_distinct(F.when(F.col("assignment_status") == "Active", F.col("assignment_id"))).alias("active_assignments"),
+        F.count("assignment_id").alias("total_service_assignments"),
+        F.count(F.when(F.col("assignment_status") == "Active", F.col("assignment_id"))).alias("active_assignments"),
         F.count_distinct("customer_key").alias("unique_customers_in_region"),
         (F.sum("usage_sum") / F.sum("usage_reads")).alias("avg_daily_usage_30d"),
         F.coalesce(F.sum("usage_sum"), F.lit(0)).alias("total_usage_30d"),
@@ -411,17 +401,17 @@ def service_type_performance(star: dict, as_of=AS_OF) -> DataFrame:
     ctx = service_context(star)
     types = ctx.select("assignment_id", "service_type")
     o = details.join(types, "assignment_id").groupBy("service_type").agg(
-        F.count_distinct("outage_id").alias("outages_affecting_service_type"),
+        F.count("outage_id").alias("outages_affecting_service_type"),
         F.avg("duration_hours").alias("avg_outage_duration_hours"),
         F.sum("impacted_customers_count").alias("customers_impacted_by_outages"))
-    use = _usage_window_per_assignment(_usage_since(star, as_of), F.date_sub(a, 90))
+    use = _usage_window_per_assignment(star, F.date_sub(a, 90))
     s = ctx.join(use, "assignment_id", "left").groupBy("service_type").agg(
-        F.count_distinct("assignment_id").alias("total_assignments"),
-        F.count_distinct(F.when(F.col("assignment_status") == "Active", F.col("assignment_id"))).alias("active_assignments"),
+        F.count("assignment_id").alias("total_assignments"),
+        F.count(F.when(F.col("assignment_status") == "Active", F.col("assignment_id"))).alias("active_assignments"),
         F.count_distinct("customer_key").alias("unique_customers"),
         F.avg(F.col("monthly_cost").cast("double")).alias("avg_monthly_cost"),
         (F.sum("usage_sum") / F.sum("usage_reads")).alias("avg_daily_usage_90d"),
-        F.count_distinct(F.when(F.col("usage_reads") > 0, F.col("assignment_id"))).alias("assignments_with_usage_90d"),
+        F.count(F.when(F.col("usage_reads") > 0, F.col("assignment_id"))).alias("assignments_with_usage_90d"),
         (F.sum("usage_cost") / F.sum("usage_reads")).alias("avg_daily_usage_cost_90d"))
     return s.join(o, "service_type", "left").select(
         "service_type", F.coalesce("outages_affecting_service_type", F.lit(0)).alias("outages_affecting_service_type"),
@@ -439,8 +429,8 @@ def monthly_network_trends(star: dict, as_of=AS_OF) -> DataFrame:
         return F.count(F.when(F.col("cause") == c, F.col("outage_id")))
 
     o = details.groupBy("outage_year", "outage_month").agg(
-        F.count_distinct("outage_id").alias("monthly_outages"),
-        F.count_distinct(F.when(F.col("outage_type") == "Unplanned", F.col("outage_id"))).alias("unplanned_outages"),
+        F.count("outage_id").alias("monthly_outages"),
+        F.count(F.when(F.col("outage_type") == "Unplanned", F.col("outage_id"))).alias("unplanned_outages"),
         F.sum("duration_hours").alias("total_outage_hours"),
         F.avg("duration_hours").alias("avg_outage_duration"),
         F.sum("impacted_customers_count").alias("customers_impacted"),
@@ -448,7 +438,7 @@ def monthly_network_trends(star: dict, as_of=AS_OF) -> DataFrame:
         cause("Weather").alias("weather_related_outages"),
         cause("Maintenance").alias("maintenance_outages"),
         cause("Power Outage").alias("power_outages"))
-    daily = daily_usage_per_assignment(_usage_since(star, as_of))
+    daily = daily_usage_per_assignment(star["factnetworkusage"], F.add_months(lit_date(as_of), -24))
     u = (daily.withColumn("outage_year", F.year("usage_date")).withColumn("outage_month", F.month("usage_date"))
          .groupBy("outage_year", "outage_month").agg(
              (F.sum("data_consumed") / F.sum("reads")).alias("avg_monthly_usage_per_assignment"),
@@ -512,16 +502,15 @@ def network_health(star: dict, as_of=AS_OF) -> DataFrame:
     """One row of 30-day network health; outage and usage sides are
     aggregated separately and the two one-row results combined."""
     a = lit_date(as_of)
-    details = star_outage_details(star["factnetworkoutage"], as_of)
-    r = details.filter(F.col("start_date") >= F.date_sub(a, 30))
+    r = star_outage_details(rows_since(star["factnetworkoutage"], "start_time", F.date_sub(a, 30)), as_of)
     o = r.agg(
-        F.count_distinct("outage_id").alias("outages_last_30_days"),
+        F.count("outage_id").alias("outages_last_30_days"),
         F.avg("duration_hours").alias("avg_outage_duration_30d"),
-        F.count_distinct(F.when(F.col("outage_type") == "Unplanned", F.col("outage_id"))).alias("unplanned_outages_30d"),
+        F.count(F.when(F.col("outage_type") == "Unplanned", F.col("outage_id"))).alias("unplanned_outages_30d"),
         F.coalesce(F.sum("impacted_customers_count"), F.lit(0)).alias("customers_impacted_30d"),
         F.count_distinct("region").alias("regions_affected_30d"),
         F.coalesce(F.sum("duration_hours"), F.lit(0)).alias("_hours"))
-    u = _usage_since(star, as_of).filter(F.col("usage_date") >= F.date_sub(a, 60))
+    u = rows_since(star["factnetworkusage"], "usage_date", F.date_sub(a, 60))
     last = F.col("usage_date") >= F.date_sub(a, 30)
     us = u.agg(
         F.avg(F.when(last, F.col("data_consumed"))).alias("avg_usage_last_30d"),
@@ -538,7 +527,8 @@ def service_reliability(star: dict, as_of=AS_OF) -> DataFrame:
     """Per assignment started in the last 24 months with 30+ days of tenure:
     availability, MTBF, MTTR, usage and ticket summaries, score and SLA flags.
 
-    Tenure runs from start to end, or to ``as_of`` while open.
+    Tenure runs from start to end, or to ``as_of`` while open.  Outages and usage
+    are those of the 24 months; volatility is the deviation of daily usage.
     Availability covers the last 90 days, or the whole tenure when shorter.
     A customer's tickets count against each of the customer's assignments.
     """
@@ -546,28 +536,43 @@ def service_reliability(star: dict, as_of=AS_OF) -> DataFrame:
     ctx = service_context(star).filter(F.col("start_date") >= F.add_months(a, -24))
     tenure = F.datediff(F.coalesce(F.col("end_date"), a), F.col("start_date"))
     asg = ctx.withColumn("tenure_days", tenure).filter(F.col("tenure_days") >= 30)
-    outages = star["factnetworkoutage"].filter(F.col("start_time").isNotNull()).select(
+    two_years = F.add_months(a, -24)
+    outages = rows_since(star["factnetworkoutage"], "start_time", two_years).select(
         "assignment_id", "outage_id", "outage_type", "start_time",
         minutes_diff("start_time", F.coalesce(F.col("end_time"), F.col("start_time"))).alias("minutes"))
     window_start = F.date_sub(a, 90)
     o = outages.groupBy("assignment_id").agg(
         F.count(F.lit(1)).alias("total_outages"),
         F.count(F.when(F.col("outage_type") == "Unplanned", 1)).alias("unplanned_outages"),
+        F.count(F.when(F.col("outage_type") == "Planned", 1)).alias("planned_outages"),
+        F.count(F.when(F.dayofweek("start_time").isin(1, 7), 1)).alias("weekend_outages"),
+        F.count(F.when(F.hour("start_time").between(9, 17), 1)).alias("business_hours_outages"),
+        F.avg("minutes").alias("avg_outage_minutes"), F.max("minutes").alias("longest_outage_minutes"),
+        F.datediff(a, F.to_date(F.max("start_time"))).alias("days_since_last_outage"),
         (F.sum("minutes") / 60.0).alias("total_outage_hours"),
         F.count(F.when(F.col("start_time") >= window_start.cast("timestamp_ntz"), 1)).alias("recent_outages"),
         F.sum(F.when(F.col("start_time") >= window_start.cast("timestamp_ntz"), F.col("minutes"))
               .otherwise(0)).alias("recent_downtime_minutes"),
         F.sum("minutes").alias("all_downtime_minutes"))
-    use = (daily_usage_per_assignment(star["factnetworkusage"].filter(F.col("usage_date_key").isNotNull()))
+    last_month = F.col("usage_date") >= F.date_sub(a, 30)
+    use = (daily_usage_per_assignment(star["factnetworkusage"], two_years)
            .groupBy("assignment_id").agg(
                F.count(F.lit(1)).alias("usage_days"), F.sum("data_consumed").alias("total_data_consumed"),
                (F.sum("data_consumed") / F.sum("reads")).alias("avg_data_consumed"),
-               F.max("usage_peak").alias("peak_usage")))
+               F.max("usage_peak").alias("peak_usage"), F.sum("usage_cost").alias("total_usage_cost"),
+               F.stddev_samp(F.col("data_consumed").cast("double")).alias("usage_volatility"),
+               F.count(F.when(last_month, 1)).alias("usage_days_30d"),
+               (F.sum(F.when(last_month, F.col("data_consumed"))) / F.sum(F.when(last_month, F.col("reads"))))
+               .alias("avg_data_consumed_30d"),
+               F.datediff(a, F.max("usage_date")).alias("days_since_last_usage")))
+    created = F.to_date("created_date")
     tickets = star["factsupportticket"].groupBy("customer_key").agg(
         F.count(F.lit(1)).alias("total_tickets"),
         F.count(F.when(F.col("priority") == "Critical", 1)).alias("critical_tickets"),
         F.count(F.when(F.col("priority") == "High", 1)).alias("high_tickets"),
-        F.avg(F.col("time_to_resolution_seconds") / 3600.0).alias("avg_ticket_resolution_hours"))
+        F.avg(F.col("time_to_resolution_seconds") / 3600.0).alias("avg_ticket_resolution_hours"),
+        F.count(F.when(created >= window_start, 1)).alias("tickets_90d"),
+        F.datediff(a, F.max(created)).alias("days_since_last_ticket"))
     j = (asg.join(o, "assignment_id", "left").join(use, "assignment_id", "left")
          .join(tickets, "customer_key", "left"))
 
@@ -586,12 +591,16 @@ def service_reliability(star: dict, as_of=AS_OF) -> DataFrame:
                .otherwise(F.greatest(F.lit(50.0), F.lit(100.0) - z("total_tickets") * 5.0)))
     usage_score = F.when(z("usage_days") == 0, 50.0).otherwise(F.least(F.lit(100.0), utilisation * 1.25))
     out = j.select(
-        "assignment_id", "customer_key", "service_key", "service_type", "service_name",
-        "customer_segment", "customer_tier", "assignment_status", "start_date", "end_date",
+        "assignment_id", "customer_key", "service_key", "service_type", "service_name", "monthly_cost",
+        "customer_segment", "customer_tier", "state", "city", "assignment_status", "start_date", "end_date",
         "tenure_days", z("total_outages").alias("total_outages"), unplanned.alias("unplanned_outages"),
+        *[z(c).alias(c) for c in ("planned_outages", "weekend_outages", "business_hours_outages")],
+        "avg_outage_minutes", "longest_outage_minutes", "days_since_last_outage",
         z("total_outage_hours").alias("total_outage_hours"), z("recent_outages").alias("recent_outages_90d"),
         z("usage_days").alias("usage_days"), z("total_data_consumed").alias("total_data_consumed"),
-        "avg_data_consumed", "peak_usage", z("total_tickets").alias("total_tickets"),
+        "avg_data_consumed", "peak_usage", "total_usage_cost", "usage_volatility",
+        z("usage_days_30d").alias("usage_days_30d"), "avg_data_consumed_30d", "days_since_last_usage",
+        z("tickets_90d").alias("tickets_90d"), "days_since_last_ticket", z("total_tickets").alias("total_tickets"),
         z("critical_tickets").alias("critical_tickets"), z("high_tickets").alias("high_tickets"),
         "avg_ticket_resolution_hours",
         availability.alias("availability_pct"), mtbf.alias("mtbf_days"), mttr.alias("mttr_hours"),
@@ -610,7 +619,7 @@ def service_reliability(star: dict, as_of=AS_OF) -> DataFrame:
 
 # ----------------------------------------------------------- run forms
 def _star(spark, base_dir):
-    return star_from_dir(spark, base_dir)
+    return PublishedStar(spark, base_dir)
 
 
 def run_outage_root_cause(spark: SparkSession, base_dir: str) -> DataFrame:

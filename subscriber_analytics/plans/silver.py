@@ -15,6 +15,7 @@ fixed-size campaign catalogue.
 from __future__ import annotations
 
 import datetime as dt
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -390,6 +391,11 @@ def run_dim_support_ticket(spark: SparkSession, base_dir: str) -> DataFrame:
     return dim_support_ticket(read_source(spark, base_dir, "sup_tickets"))
 
 
+def _new_folder(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Folder of this run alone, so that results of earlier runs stay readable."""
+    return work_dir(spark, "silver", input_tag(base_dir), name, uuid4().hex)
+
+
 def _written(df: DataFrame, path: str, month_of: str, **kw) -> DataFrame:
     """Write ``df`` partitioned by the month of ``month_of``; read it back."""
     cols = df.columns
@@ -403,25 +409,24 @@ def run_fact_billing(spark: SparkSession, base_dir: str) -> DataFrame:
     df = fact_billing(read_source(spark, base_dir, "bil_invoices"),
                       read_source(spark, base_dir, "bil_invoice_items"),
                       read_source(spark, base_dir, "bil_payments"))
-    return _written(df, work_dir(spark, "silver", input_tag(base_dir), "fact_billing"), "invoice_date_key",
-                    dist_key="invoice_id", cluster_by=["invoice_id"])
+    return _written(df, _new_folder(spark, base_dir, "fact_billing"), "invoice_date_key",
+                    cluster_by=["invoice_id"])
 
 
 def run_fact_service_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Service-assignment fact, written partitioned by start month."""
     df = fact_service_assignment(read_source(spark, base_dir, "prv_service_assignments"))
     staged = df.withColumn("start_month", (F.col("start_date_key") / 100).cast("int"))
-    back = write_fact(staged, work_dir(spark, "silver", input_tag(base_dir), "fact_service_assignment"),
-                      partition_by=["start_month"], dist_key="assignment_id",
-                      cluster_by=["customer_id"])
+    back = write_fact(staged, _new_folder(spark, base_dir, "fact_service_assignment"),
+                      partition_by=["start_month"], cluster_by=["customer_id"])
     return back.select(*df.columns)
 
 
 def run_fact_network_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Network-usage fact, written partitioned by usage month."""
     df = fact_network_usage(read_source(spark, base_dir, "nwk_usage"))
-    return _written(df, work_dir(spark, "silver", input_tag(base_dir), "fact_network_usage"), "usage_date_key",
-                    dist_key="usage_id", cluster_by=["assignment_id"])
+    return _written(df, _new_folder(spark, base_dir, "fact_network_usage"), "usage_date_key",
+                    cluster_by=["assignment_id"])
 
 
 def run_fact_network_outage(spark: SparkSession, base_dir: str) -> DataFrame:

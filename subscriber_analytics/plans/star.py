@@ -16,17 +16,21 @@ step joins a large fact to another large fact.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.functions import domains as D
 from subscriber_analytics.functions.exprs import date_key, full_match, in_domain, lit_date
 from subscriber_analytics.functions.keys import id_key
 from subscriber_analytics.plans import silver
-from subscriber_analytics.session import AS_OF, input_tag, work_dir
-from subscriber_analytics.sources.bronze import read_source
+from subscriber_analytics.session import AS_OF, work_dir
+from subscriber_analytics.sources.bronze import read_source, source_path
 from subscriber_analytics.sources.schemas import CORE_SOURCES
+from subscriber_analytics.sources.staging import (complete_copies, read_bucketed, write_bucketed, write_dimension,
+                                                  write_fact)
 
 # Day range of the star's calendar.
 STAR_CALENDAR_START = dt.date(2017, 1, 1)
@@ -234,52 +238,91 @@ def star_from_dir(spark: SparkSession, base_dir: str, as_of=AS_OF) -> dict[str,
     return build_star(spark, read_bronze(spark, base_dir), as_of)
 
 
-# Layout of the written star: facts partitioned by month and clustered by
-# the key the marts aggregate on; dimensions hash-distributed by their key.
-_FACT_LAYOUT = {
-    "fact_invoice": ("invoice_date", "customer_key"),
-    "factserviceassignment": (None, "customer_key"),
-    "fact_campaign_target": (None, "customer_key"),
-    "factsupportticket": ("created_date", "customer_key"),
-    "factnetworkusage": ("usage_date", "assignment_id"),
-    "factnetworkoutage": ("start_time", "assignment_id"),
-}
+# Layout of the published star.  Network facts are read for short periods, so
+# they stand in one folder a month; tables with few rows a customer stand in
+# buckets, and joining them by customer needs no shuffle.  The others are spread
+# by their first column.
+MONTH = "in_month"
+MONTH_OF = {"factnetworkusage": ("usage_date", "assignment_id"), "factnetworkoutage": ("start_time", "assignment_id"),
+            "fact_invoice": ("invoice_date", "customer_key"), "factsupportticket": ("created_date", "customer_key")}
+BUCKETED_BY = {"dimcustomer": "customer_key", "factserviceassignment": "customer_key",
+               "fact_campaign_target": "customer_key"}
 
+# Goes up whenever a table's rules or layout change, so that no mart reads a star built by older ones.
+STAR_RULES = 1
 
-def write_star(star: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
-    """Write every star table under ``path`` (full replace) and read them back.
 
-    Reading the written tables cuts the lineage, so marts built on them do
-    not recompute the de-duplication and survive lost executors.
-    """
-    from subscriber_analytics.sources.staging import write_dimension, write_fact
-    out = {}
-    for name, df in star.items():
-        target = f"{path.rstrip('/')}/{name}"
-        if name in _FACT_LAYOUT:
-            month_of, cluster = _FACT_LAYOUT[name]
-            if month_of:
-                staged = df.withColumn("_month", F.date_format(F.col(month_of), "yyyy-MM"))
-                back = write_fact(staged, target, partition_by=["_month"], cluster_by=[cluster],
-                                  dist_key=df.columns[0])
-                out[name] = back.select(*df.columns)
-            else:
-                out[name] = write_fact(df, target, cluster_by=[cluster], dist_key=cluster)
-        else:
-            key = df.columns[0]
-            out[name] = write_dimension(df, target, key)
-    return out
+def rows_since(fact: DataFrame, column: str, start: Column) -> DataFrame:
+    """Rows from the day ``start`` on; of a table in months, only the months from there are read."""
+    kept = fact.filter(F.col(column) >= start.cast(fact.schema[column].dataType))
+    if MONTH in fact.columns:
+        kept = kept.filter(F.col(MONTH) >= F.trunc(start, "month"))
+    return kept.drop(MONTH)
+
+
+def extract_tag(spark: SparkSession, base_dir: str) -> str:
+    """Tag of the raw files as they are now: it changes when any of them is added, removed or rewritten."""
+    paths = [source_path(base_dir, name) for name in CORE_SOURCES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    found = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("files"),
+                      F.count("*").alias("number")).first()
+    return f"{(found.files or 0) % 2**64:016x}_{found.number}"
 
 
-def conform_star(spark: SparkSession, base_dir: str, as_of=AS_OF, path: str | None = None) -> DataFrame:
-    """Build and write the star; one summary row per table.
+class PublishedStar(Mapping):
+    """The star of one extract, which all marts share.
+
+    A table is written when a mart first asks for it, and read by every later
+    one, in this session or another.  A changed extract gets a star of its own;
+    the earlier one stays, and with it the results built on it.  If two jobs
+    write a table at once, each writes a whole copy, and later readers agree on
+    one.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, as_of=AS_OF):
+        self._spark, self._base_dir, self._as_of = spark, base_dir, as_of
+        self._buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._folder = work_dir(spark, "star", f"{extract_tag(spark, base_dir)}_{as_of}_{self._buckets}_{STAR_RULES}")
+        self._tables: dict[str, DataFrame] = {}
+
+    def __iter__(self):
+        return iter(STAR_TABLES)
+
+    def __len__(self) -> int:
+        return len(STAR_TABLES)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in STAR_TABLES:
+            raise KeyError(name)
+        if name not in self._tables:
+            copies = complete_copies(self._spark, f"{self._folder}/{name}")
+            self._tables[name] = self._read(name, copies[0]) if copies else self._write(name)
+        return self._tables[name]
+
+    def _read(self, name: str, path: str) -> DataFrame:
+        if name in BUCKETED_BY:
+            return read_bucketed(self._spark, path, BUCKETED_BY[name], self._buckets)
+        return self._spark.read.parquet(path)
+
+    def _write(self, name: str) -> DataFrame:
+        table = star_from_dir(self._spark, self._base_dir, self._as_of)[name]
+        path = f"{self._folder}/{name}/{uuid4().hex}"
+        if name in BUCKETED_BY:
+            return write_bucketed(table, path, BUCKETED_BY[name], self._buckets)
+        if name in MONTH_OF:
+            day, cluster = MONTH_OF[name]
+            return write_fact(table.withColumn(MONTH, F.trunc(F.to_date(day), "month")), path,
+                              partition_by=[MONTH], cluster_by=[cluster])
+        return write_dimension(table, path, table.columns[0])
+
+
+def conform_star(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """Publish the star; one summary row per table.
 
     The summary gives each table's rows and distinct keys, which are equal
     when the table holds one row per entity.
     """
-    star = star_from_dir(spark, base_dir, as_of)
-    path = path or work_dir(spark, "star", input_tag(base_dir))
-    written = write_star(star, path)
+    written = PublishedStar(spark, base_dir, as_of)
     parts = []
     for name in STAR_TABLES:
         df = written[name]

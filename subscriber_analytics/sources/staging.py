@@ -6,6 +6,8 @@ lost executor or a failed attempt leaves the same table behind.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,28 +58,24 @@ def write_dimension(df: DataFrame, path: str, unique_key: str,
 
 
 def write_fact(df: DataFrame, path: str, partition_by=None, cluster_by=None,
-               dist_key: str | None = None, num_partitions: int | None = None) -> DataFrame:
+               dist_key: str | None = None) -> DataFrame:
     """Write a fact partitioned by ``partition_by`` and clustered within files.
 
-    Rows are range-partitioned on the partition columns followed by
-    ``dist_key`` (or the first cluster key).  Range bounds come from a
-    sample, so each writer task gets about the same number of rows: a month
-    holding a third of the data is split over a third of the tasks, and
-    each task writes into one or two partition folders only.  The number of
-    tasks defaults to ``spark.sql.shuffle.partitions``, which the cluster
-    sizes to the data.
+    Rows are gathered by their partition columns, and adaptive execution splits
+    large partitions over several tasks and joins small ones, by the sizes it
+    measures: a month holding a third of the data is written by many tasks, and
+    the input is read once.  Without ``partition_by``, rows are spread by
+    ``dist_key``.
     """
     partition_by = list(partition_by or [])
     cluster_by = list(cluster_by or [])
     out = df
-    spread = dist_key or (cluster_by[0] if cluster_by else df.columns[0])
     if partition_by:
-        n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(n, *[F.col(c) for c in partition_by], F.col(spread))
+        out = out.hint("rebalance", *[F.col(c) for c in partition_by])
     elif dist_key:
         out = out.repartition(dist_key)
     if cluster_by:
-        out = out.sortWithinPartitions(*cluster_by)
+        out = out.sortWithinPartitions(*partition_by, *cluster_by)
     # Static overwrite: the whole table is replaced, never merged with the
     # partitions of an earlier run.
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -87,6 +85,39 @@ def write_fact(df: DataFrame, path: str, partition_by=None, cluster_by=None,
     return df.sparkSession.read.parquet(path)
 
 
+def _bucket_table(path: str) -> str:
+    return f"buckets_{hashlib.md5(path.encode('utf-8')).hexdigest()}"
+
+
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Write a new table in hash buckets of ``key``, sorted within each.
+
+    Spark joins and groups tables with the same number of buckets by their key
+    without a shuffle.  All rows of a key share one file, so this layout suits
+    tables with few rows a key.
+    """
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+       .option("path", path).saveAsTable(_bucket_table(path)))
+    return read_bucketed(df.sparkSession, path, key, buckets)
+
+
+def read_bucketed(spark: SparkSession, path: str, key: str, buckets: int) -> DataFrame:
+    """Read a bucketed table, also one that another session wrote."""
+    name = _bucket_table(path)
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{key}`) SORTED BY (`{key}`) "
+                  f"INTO {buckets} BUCKETS LOCATION '{path}'")
+    return spark.table(name)
+
+
+def complete_copies(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the tables right under ``folder`` that were written to their end."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
 def stage_sources(spark: SparkSession, base_dir: str, names=CORE_SOURCES) -> DataFrame:
     """Read each raw source with its schema and publish it as ``stg_<name>``.
 
@@ -109,4 +140,5 @@ def stage_sources(spark: SparkSession, base_dir: str, names=CORE_SOURCES) -> Dat
 
 
 __all__ = ["stage", "stage_contacts", "stage_ticket_notes", "materialize",
-           "write_dimension", "write_fact", "stage_sources", "id_key"]
+           "write_dimension", "write_fact", "write_bucketed", "read_bucketed", "complete_copies",
+           "stage_sources", "id_key"]

@@ -21,6 +21,8 @@ def test_each_branch_of_severity_and_actions(spark):
     history = spark.createDataFrame(scores, "customer_id long, analysis_month date, churn_risk_score double, risk_level string,"
                                     "network_incident_score double, support_ticket_score double, usage_decline_score double,"
                                     "service_quality_score double, outage_count long")
+    history = history.selectExpr("*", "1L AS unplanned_outages", "2L AS network_ticket_count", "50.0 AS monthly_usage",
+                                 "80.0 AS prev_month_usage")
     # Tenure counts month boundaries: June 30, 2022 to July 10, 2024 is 25 months.
     customers = [(1, "Gold", "SMB", dt.date(2020, 1, 1)), (2, "Silver", "SMB", dt.date(2024, 1, 1)),
                  (3, "Bronze", "SMB", dt.date(2022, 6, 30)), (4, "Bronze", "SMB", dt.date(2022, 7, 1)),
@@ -29,14 +31,19 @@ def test_each_branch_of_severity_and_actions(spark):
     invoices = [(2, dt.date(2024, 6, 10), 200.0), (2, dt.date(2024, 7, 2), 150.0), (3, dt.date(2024, 6, 9), 900.0)]
     star = {"dimcustomer": spark.createDataFrame(customers, "customer_id long, customer_tier string, customer_segment string, start_date date"),
             "fact_invoice": spark.createDataFrame(invoices, "customer_id long, invoice_date date, total_amount double")}
-    found = {r.customer_id: (r.alert_severity, r.primary_action, r.secondary_action, r.monthly_revenue)
-             for r in risk.early_warning_alerts(history, star, as_of=AS_OF).collect()}
+    alerts = risk.early_warning_alerts(history, star, as_of=AS_OF).collect()
+    found = {r.customer_id: (r.alert_severity, r.primary_action, r.secondary_action, r.monthly_revenue) for r in alerts}
     assert found == {
         1: ("Immediate Action Required", "Network Infrastructure Review", "VIP Retention Program", 0.0),
         2: ("High Priority", "Dedicated Support Assignment", "Account Manager Contact", 350.0),
         3: ("Medium Priority", "Service Usage Consultation", "Loyalty Program Enrollment", 0.0),
         4: ("Monitor", "Quality Assurance Check", "Service Credit Offer", 0.0),
         5: ("Monitor", "General Account Review", "Standard Retention Process", 0.0)}
+    context = {r.customer_id: (r.recommended_contact_timeframe, r.tenure_months, r.outage_count) for r in alerts}
+    assert context == {1: ("Within 24 hours", 54, 0), 2: ("Within 24 hours", 6, 0), 3: ("Within 3 days", 25, 0),
+                       4: ("Within 1 week", 24, 3), 5: ("Within 1 week", None, 2)}
+    assert {(r.unplanned_outages, r.network_ticket_count, float(r.current_usage_gb), float(r.prev_month_usage_gb))
+            for r in alerts} == {(1, 2, 50.0, 80.0)}
 
 
 def test_malformed_contacts_do_not_remove_customers(spark):
