@@ -17,10 +17,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from subscriber_analytics.functions import domains as D
 from subscriber_analytics.functions.exprs import date_key, full_match, in_domain, lit_date
@@ -28,7 +30,7 @@ from subscriber_analytics.functions.keys import id_key
 from subscriber_analytics.plans import silver
 from subscriber_analytics.session import AS_OF, work_dir
 from subscriber_analytics.sources.bronze import read_source, source_path
-from subscriber_analytics.sources.schemas import CORE_SOURCES
+from subscriber_analytics.sources.schemas import CORE_SOURCES, bronze_schema
 from subscriber_analytics.sources.staging import (complete_copies, read_bucketed, write_bucketed, write_dimension,
                                                   write_fact)
 
@@ -302,8 +304,18 @@ class PublishedStar(Mapping):
     def _read(self, name: str, path: str) -> DataFrame:
         if name in BUCKETED_BY:
             return read_bucketed(self._spark, path, BUCKETED_BY[name], self._buckets)
+        if name in MONTH_OF:
+            # An empty table in months has no file to take the schema from.
+            schema = T.StructType([*self._declared[name].schema.fields, T.StructField(MONTH, T.DateType())])
+            return self._spark.read.schema(schema).parquet(path)
         return self._spark.read.parquet(path)
 
+    @cached_property
+    def _declared(self) -> dict[str, DataFrame]:
+        """The star of no rows, built from the declared source columns without reading any file."""
+        empty = {name: self._spark.createDataFrame([], bronze_schema(name)) for name in CORE_SOURCES}
+        return build_star(self._spark, empty, self._as_of)
+
     def _write(self, name: str) -> DataFrame:
         table = star_from_dir(self._spark, self._base_dir, self._as_of)[name]
         path = f"{self._folder}/{name}/{uuid4().hex}"

@@ -82,7 +82,8 @@ def write_fact(df: DataFrame, path: str, partition_by=None, cluster_by=None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # An empty partitioned table has no file to take the schema from.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _bucket_table(path: str) -> str:

@@ -43,6 +43,7 @@ def test_a_table_is_written_once_an_extract(spark, extract):
     pq.write_table(pq.read_table(outages).slice(0, 0), outages)
     changed = PublishedStar(spark, str(extract))["factnetworkoutage"]
     assert changed.count() == 0
+    assert PublishedStar(spark, str(extract))["factnetworkoutage"].count() == 0
     assert first.count() == rows > 0
 
 
