@@ -17,8 +17,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_analytics.plans import (audits, checks, customer_marts, kpis, network_marts, quality,
-                                        silver, star)
+from subscriber_analytics.plans import (audits, checks, customer_marts, expectation_reports, kpis, network_marts,
+                                        quality, series, silver, star, table_tests)
 from subscriber_analytics.session import AS_OF, input_tag, work_dir
 from subscriber_analytics.sources.bronze import read_source
 from subscriber_analytics.sources.schemas import CORE_SOURCES
@@ -176,6 +176,21 @@ def quality_test_run(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFra
         rows_of(quality.invoice_month_sequence_gaps(src("bil_invoices")), "check.invoice_month_sequence"),
         rows_of(quality.paid_invoice_payment_reconciliation(src("bil_invoices"), src("bil_payments")),
                 "check.paid_invoice_reconciliation"),
+        rows_of(quality.usage_missing_days(src("nwk_usage")), "check.usage_missing_days"),
+        rows_of(series.usage_moving_stdev_outliers(src("nwk_usage"), as_of), "check.usage_moving_outliers"),
+        rows_of(series.region_impact_zscore_outliers(src("nwk_outages")), "check.region_impact_outliers"),
+        rows_of(checks.usage_trend_check(src("nwk_usage"), as_of).filter("test_result = 'FAIL'"), "check.usage_trend"),
+        rows_of(checks.usage_daily_anomalies(src("nwk_usage"), as_of).filter("alert_status = 'INVESTIGATE'"),
+                "check.usage_daily_anomalies"),
+        rows_of(checks.usage_type_distribution_check(src("nwk_usage")).filter("test_result = 'FAIL'"),
+                "check.usage_type_distribution"),
+        table_tests.run_generic_table_tests(spark, base_dir).select(
+            F.concat_ws(".", F.lit("table"), "test").alias("test_name"), "failures"),
+        expectation_reports.run_row_value_expectations(spark, base_dir).select(
+            F.concat_ws(".", F.lit("row_values"), "expectation").alias("test_name"), "failures"),
+        expectation_reports.run_statistic_bounds_report(spark, base_dir).groupBy("statistic").agg(
+            F.count(F.when(~F.col("passed"), 1)).alias("failures")).select(
+            F.concat_ws(".", F.lit("invoice_bounds"), "statistic").alias("test_name"), "failures"),
     ]
     tests = reduce(lambda a, b: a.unionByName(b), parts)
     is_error = reduce(lambda a, b: a | b, [F.col("test_name").startswith(f"{c}.") for c in ERROR_CHECKS])
