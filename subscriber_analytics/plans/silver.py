@@ -8,8 +8,8 @@ star in :mod:`subscriber_analytics.plans.star` relaxes them.
 
 Scale notes: dimension joins are equi-joins on the natural key and facts
 are narrow filters and projections, so the silver layer costs one scan per
-source plus one shuffle per join key.  The only global window is over the
-fixed-size campaign catalogue.
+source plus one shuffle per join key.  Campaigns are numbered in sorted
+ranges, so no task holds the whole catalogue.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ from __future__ import annotations
 import datetime as dt
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.functions import domains as D
 from subscriber_analytics.functions.exprs import date_key, full_match, in_domain, lit_date, round_half_up
 from subscriber_analytics.functions.keys import id_key, surrogate_key
+from subscriber_analytics.operators.ordered import number_rows
 from subscriber_analytics.session import AS_OF, input_tag, work_dir
 from subscriber_analytics.sources.bronze import read_source
 from subscriber_analytics.sources.staging import write_fact
@@ -127,16 +128,16 @@ _CAMPAIGN_ORDER = ("campaign_id", "name", "campaign_type", "objective", "target_
 
 
 def dim_campaign(campaigns: DataFrame) -> DataFrame:
-    """Valid campaigns with title-cased names and a sequential key.
+    """Valid campaigns with title-cased names and a gapless key from 1.
 
-    The key numbers rows by campaign id over the whole catalogue; the
-    catalogue has a fixed size, so the single-partition window is bounded.
+    The key numbers rows by campaign id, and rows with the same id by their
+    other columns.
     """
     keep = (F.col("campaign_id").isNotNull() & in_domain("campaign_type", D.CAMPAIGN_TYPES)
             & (F.col("start_date") <= F.col("end_date")) & (F.col("budget") >= 0))
-    kept = campaigns.filter(keep)
-    return kept.select(
-        F.row_number().over(Window.orderBy(*_CAMPAIGN_ORDER)).cast("int").alias("campaign_sk"),
+    numbered = number_rows(campaigns.filter(keep), [], list(_CAMPAIGN_ORDER), "_number")
+    return numbered.select(
+        (F.col("_number") + 1).cast("int").alias("campaign_sk"),
         "campaign_id", F.trim(title_case_words("name")).alias("name"), "campaign_type",
         "objective", "target_audience", "conversion_goal", "start_date", "end_date", "budget")
 
