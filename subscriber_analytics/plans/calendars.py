@@ -37,6 +37,11 @@ def _bounds(spark: SparkSession, start, end) -> DataFrame:
     return spark.range(1).select(lit_date(start).alias("lo"), lit_date(end).alias("hi"))
 
 
+def week_of_year(day) -> F.Column:
+    """Week from 1 to 53, the first one starting on January 1 whatever its weekday."""
+    return F.ceil(F.dayofyear(day) / 7).cast("int")
+
+
 def calendar_columns(days: DataFrame) -> DataFrame:
     d = F.col("date_day")
     ws = week_start(d)
@@ -50,11 +55,11 @@ def calendar_columns(days: DataFrame) -> DataFrame:
         F.dayofmonth(d).alias("day_of_month"), F.dayofyear(d).alias("day_of_year"),
         ws.alias("week_start_date"), F.date_add(ws, 6).alias("week_end_date"),
         week_start(F.date_sub(d, 364)).alias("prior_year_week_start_date"),
-        F.weekofyear(d).alias("week_of_year"),
+        week_of_year(d).alias("week_of_year"),
         iso_ws.alias("iso_week_start_date"), F.date_add(iso_ws, 6).alias("iso_week_end_date"),
         F.trunc(F.date_sub(d, 364), "week").alias("prior_year_iso_week_start_date"),
         F.weekofyear(d).alias("iso_week_of_year"),
-        F.weekofyear(F.date_sub(d, 364)).alias("prior_year_week_of_year"),
+        week_of_year(F.date_sub(d, 364)).alias("prior_year_week_of_year"),
         F.weekofyear(F.date_sub(d, 364)).alias("prior_year_iso_week_of_year"),
         F.month(d).alias("month_of_year"), F.date_format(d, "MMMM").alias("month_name"),
         F.date_format(d, "MMM").alias("month_name_short"),

@@ -17,6 +17,10 @@ def test_calendar_dimension_covers_each_day_once(spark):
     assert row.week_start_date == dt.date(2024, 2, 25) and row.iso_week_start_date == dt.date(2024, 2, 26)
     assert row.prior_year_date_day == dt.date(2023, 2, 28) and row.quarter_end_date == dt.date(2024, 3, 31)
     assert row.day_of_week == 5 and row.day_of_week_iso == 4 and row.month_end_date == dt.date(2024, 2, 29)
+    # The ISO week of December 30, 2024 is the first of 2025; weeks counted from January 1 go on to the 53rd.
+    weeks = {r.date_day: (r.week_of_year, r.iso_week_of_year) for r in cal.collect()}
+    assert weeks[dt.date(2024, 12, 30)] == (53, 1) and weeks[dt.date(2024, 1, 7)] == (1, 1)
+    assert weeks[dt.date(2024, 1, 8)] == (2, 2) and weeks[dt.date(2023, 12, 30)] == (52, 52)
 
 
 def test_fiscal_calendar_years_and_periods(spark):
