@@ -5,9 +5,9 @@ in a row become one parent, level by level, until one node is left; the groups'
 last nodes are joined to one root in the same way.  A row's siblings on the way
 up are its proof: with them alone, anyone can fold the row to the root.
 
-A level is built by equijoins of the node table with itself: a node computes
-the positions of its siblings (the other slots of its run) and joins them, and
-the nodes in slot zero, which then hold the whole run, emit the parents.
+A level is built by an equijoin of the node table with itself: a node joins the
+nodes of its run, its siblings, and the nodes in slot zero, which then hold the
+whole run, emit the parents.
 Levels shrink by the fan, so all of them together are half as large as the
 leaves.  The proofs are handed down the same levels, from the root to the
 leaves.
@@ -39,59 +39,67 @@ def leaf_hash(columns: tuple[str | Column, ...]) -> Column:
 
 def _with_siblings(nodes: DataFrame, fan: int) -> DataFrame:
     """Add ``before`` and ``after``: digests of the same run's nodes on either side."""
-    slot = F.col("nth") % fan
-    joined = nodes
-    for shift in range(1, fan):
-        sibling = nodes.select("tree", F.col("nth").alias("wanted"), F.col("digest").alias(f"d{shift}"))
-        wanted = F.col("nth") - slot + (slot + shift) % fan
-        joined = joined.withColumn("wanted", wanted).join(sibling, ["tree", "wanted"], "left")
-    # A shift beyond the last slot comes back to the run's first nodes.
-    after = [F.when(slot + shift < fan, F.col(f"d{shift}")) for shift in range(1, fan)]
-    before = [F.when(slot + shift >= fan, F.col(f"d{shift}")) for shift in range(1, fan)]
-    return joined.select(*nodes.columns, F.concat_ws("", *before).alias("before"), F.concat_ws("", *after).alias("after"))
-
-
-def fold_trees(nodes: DataFrame, fan: int = FAN) -> tuple[DataFrame, list[DataFrame]]:
+    run = F.expr(f"nth div {fan}").alias("run")
+    runs = (nodes.groupBy("tree", run).agg(F.array_sort(F.collect_list(F.struct("nth", "digest")))["digest"].alias("digests"))
+            .hint("merge"))  # merged, no level passes through the driver
+    return nodes.select("*", run).join(runs, ["tree", "run"]).selectExpr(
+        *nodes.columns, f"array_join(slice(digests, 1, int(nth % {fan})), '') as before",
+        f"array_join(slice(digests, int(nth % {fan}) + 2, {fan}), '') as after")
+
+
+def fold_trees(nodes: DataFrame, fan: int = FAN) -> tuple[DataFrame, list[tuple[DataFrame, bool]]]:
     """Fold nodes ``(tree, nth, size, digest)`` to one per tree.
 
     ``nth`` counts a tree's nodes from 0 without gaps, ``size`` is their number.
     Returns the roots ``(tree, digest)`` and every level's nodes with their
-    siblings, lowest first.  A tree of one node is its own root.
+    siblings, lowest first, each with whether the level is small.  A tree of one
+    node is its own root.
     """
     levels, roots = [], []
     largest, total, trees = nodes.agg(F.coalesce(F.max("size"), F.lit(0)), F.count("*"), F.count_if(F.col("nth") == 0)).first()
     while True:
         roots.append(nodes.filter("size = 1").select("tree", "digest"))
         if largest <= 1:
-            return reduce(DataFrame.union, roots), levels
+            return reduce(DataFrame.union, reversed(roots)), levels
         largest = -(-largest // fan)
-        several = nodes.filter("size > 1")
-        level = _with_siblings(several.coalesce(1) if total <= SMALL_LEVEL else several, fan).checkpoint()
+        several, small = nodes.filter("size > 1"), total <= SMALL_LEVEL
+        level = _with_siblings(several.coalesce(1) if small else several, fan).checkpoint()
         total = total // fan + trees
-        levels.append(level)
+        levels.append((level, small))
         nodes = level.filter(F.col("nth") % fan == 0).select(
             "tree", F.expr(f"nth div {fan}").alias("nth"), F.expr(f"(size + {fan - 1}) div {fan}").alias("size"),
             F.sha2(F.concat("digest", "after"), 256).alias("digest"))
 
 
-def with_proofs(nodes: DataFrame, levels: list[DataFrame], fan: int = FAN) -> DataFrame:
+def with_proofs(nodes: DataFrame, levels: list[tuple[DataFrame, bool]], fan: int = FAN) -> DataFrame:
     """Add ``steps`` to nodes ``(tree, nth, ...)``: their siblings on every level up to the tree's root.
 
-    Each level's proofs are written before the next lower level takes them on,
-    so no plan spans more than two levels.
+    The small levels at the top hand down their proofs in one task, and the
+    result is written once.  Below, each level takes on the proofs of its
+    parents, of which there are fewer, so long proofs hardly move.
     """
     none = F.array().cast(STEPS)
-    above = None
-    for level in reversed(levels):
-        own = level.select("tree", "nth", F.array(F.struct("before", "after")).alias("steps"))
-        if above is not None:
+    above, above_small = None, False
+    for level, small in reversed(levels):
+        own = level.select("tree", "nth", F.array(F.struct("before", "after")).alias("own"))
+        if small:
+            own = own.coalesce(1)
+        elif above_small:
+            above = above.checkpoint()
+        if level is levels[0][0]:
+            # The nodes themselves, also those of trees without a level.
+            own = nodes.join(own.hint("merge"), ["tree", "nth"], "left")
+        if above is None:
+            above = own.withColumn("steps", F.coalesce("own", none)).drop("own")
+        else:
             parents = above.select("tree", F.col("nth").alias("parent"), F.col("steps").alias("more"))
-            own = (own.withColumn("parent", F.expr(f"nth div {fan}")).join(parents, ["tree", "parent"], "left")
-                   .select("tree", "nth", F.concat("steps", F.coalesce("more", none)).alias("steps")).checkpoint())
-        above = own
-    if above is None:
-        return nodes.withColumn("steps", none)
-    return nodes.join(above, ["tree", "nth"], "left").withColumn("steps", F.coalesce("steps", none))
+            above = (own.withColumn("parent", F.expr(f"nth div {fan}")).join(parents.hint("merge"), ["tree", "parent"], "left")
+                     .withColumn("steps", F.concat(F.coalesce("own", none), F.coalesce("more", none)))
+                     .drop("parent", "own", "more"))
+        if small:
+            above = above.coalesce(1)  # else the next join would shuffle
+        above_small = small
+    return nodes.withColumn("steps", none) if above is None else above
 
 
 def fold(leaf: Column, steps: Column) -> Column:

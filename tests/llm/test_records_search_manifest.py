@@ -138,3 +138,12 @@ def test_manifest_of_one_row_and_of_none(spark):
     only = manifest.build_manifest(docs, ("text",)).first()
     assert only.leaf == only.subroot == only.root == digest("1:a") and only.steps == []
     assert manifest.build_manifest(docs.limit(0), ("text",)).count() == 0
+
+
+def test_a_small_level_is_joined_in_one_task(spark):
+    nodes = spark.range(100).selectExpr("'a' as tree", "id as nth", "100L as size", "sha2(string(id), 256) as digest")
+    level = manifest._with_siblings(nodes.coalesce(1), 3)
+    assert "Exchange" not in level._jdf.queryExecution().executedPlan().toString()
+    found = {r.nth: (r.before, r.after) for r in level.collect()}
+    leaves = [digest(str(i)) for i in range(100)]
+    assert found == {i: ("".join(leaves[i - i % 3:i]), "".join(leaves[i + 1:i - i % 3 + 3])) for i in range(100)}
