@@ -9,9 +9,8 @@ buckets.  By the Cauchy-Schwarz inequality no document of a bucket can score
 above the root of a query's number of terms times the bucket's greatest length:
 once that is less than the query's k-th best score, the query skips this bucket
 and all later ones.  Inside a bucket, the largest impact of each term bounds
-what a document can gain from it.  Terms are added from the largest bound down
-until the others together can't lift a document into the best k; the documents
-that can still get there are then scored in full, in whole numbers.
+what a document can gain from it.  Rare terms are added first, and common ones
+only if they can still lift a document into the best k.  Scores are whole numbers.
 """
 
 from __future__ import annotations
@@ -33,7 +32,10 @@ from subscriber_analytics.session import work_dir
 K = 50
 # Terms of queries answered together; each such block of queries scans all documents once.
 BLOCK_TERMS = 500_000
-BUCKET = 4096
+BUCKET = 10_000
+# A term that at least one in this many documents of a bucket holds is common there; no more than so many are.
+COMMON = 16
+COLUMNS = 512
 NO_TERM = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SEPARATOR = np.zeros(256, dtype=bool)
@@ -130,27 +132,33 @@ class BestDocuments:
         place = np.minimum(np.searchsorted(present, self.terms), len(present) - 1)
         bound = np.where(present[place] == self.terms, most[place], 0)
         able &= np.add.reduceat(bound, self.first[:-1]) >= np.maximum(self.least, 1)
+        # Common terms get a column with a place for every document: adding whole columns is many times faster.
+        size = np.diff(begin)
+        common = np.argsort(-size, kind="stable")[:COLUMNS]
+        common = common[size[common] * COMMON >= len(ids)]
+        column = np.full(len(present), -1)
+        column[common] = np.arange(len(common))
+        columns = np.zeros((len(common), len(ids)), dtype=np.int64)
+        for i, t in enumerate(common.tolist()):
+            columns[i, row[begin[t]:begin[t + 1]]] = impact[begin[t]:begin[t + 1]]
+        score = np.zeros(len(ids), dtype=np.int64)
         for query in np.flatnonzero(able).tolist():
             own = slice(self.first[query], self.first[query + 1])
-            down = np.argsort(-bound[own], kind="stable")
-            terms, bounds = place[own][down], bound[own][down]
-            terms, bounds = terms[bounds > 0].tolist(), bounds[bounds > 0]
-            # What all later terms can still add.
-            rest = np.append(np.cumsum(bounds[::-1])[::-1][1:], 0).tolist()
+            terms, bounds = place[own][bound[own] > 0], bound[own][bound[own] > 0]
+            at_column = column[terms]
             least = max(int(self.least[query]), 1)
-            score = np.zeros(len(ids), dtype=np.int64)
-            left = None
-            for t, more in zip(terms, rest):
-                rows, gain = row[begin[t]:begin[t + 1]], impact[begin[t]:begin[t + 1]]
-                if left is not None:
-                    able_rows = left[rows]
-                    rows, gain = rows[able_rows], gain[able_rows]
-                score[rows] += gain
-                if left is None and more < least:
-                    left = score + more >= least
+            score[:] = 0
+            for t in terms[at_column < 0].tolist():
+                score[row[begin[t]:begin[t + 1]]] += impact[begin[t]:begin[t + 1]]
+            if int(score.max()) + int(bounds[at_column >= 0].sum()) < least:
+                continue
+            for i in at_column[at_column >= 0].tolist():
+                score += columns[i]
             self._keep(query, ids, score, np.flatnonzero(score >= least))
 
     def _keep(self, query: int, ids: np.ndarray, score: np.ndarray, rows: np.ndarray) -> None:
+        if len(rows) > self.k:
+            rows = rows[score[rows] >= np.partition(score[rows], -self.k)[-self.k]]
         if not len(rows):
             return
         ids, score = np.concatenate((self.ids[query], ids[rows])), np.concatenate((self.scores[query], score[rows]))

@@ -147,3 +147,14 @@ def test_a_small_level_is_joined_in_one_task(spark):
     found = {r.nth: (r.before, r.after) for r in level.collect()}
     leaves = [digest(str(i)) for i in range(100)]
     assert found == {i: ("".join(leaves[i - i % 3:i]), "".join(leaves[i + 1:i - i % 3 + 3])) for i in range(100)}
+
+
+def test_common_words_count_in_full_beyond_the_columns(spark, monkeypatch):
+    monkeypatch.setattr(lexical_search, "COLUMNS", 3)
+    few = words(30, 9).split()
+    pick = np.random.default_rng(5)
+    rows = [(i, " ".join(pick.choice(few, pick.integers(1, 60))), None, None, None) for i in range(500)]
+    queries = {i: " ".join(few[i:i + 8]) for i in range(20)}
+    table = spark.createDataFrame(list(queries.items()), "item_id long, text string")
+    found = lexical_search.rank_documents(frame(spark, rows), table, k=10)
+    assert sorted(map(tuple, found.collect()), key=str) == plain_ranking([r[:2] for r in rows], queries, 10)
