@@ -159,13 +159,14 @@ def _usage_derive(batch: DataFrame, state: DataFrame, previous: DataFrame | None
 
 
 def start_usage_daily_totals(spark: SparkSession, landing_glob: str, output_base: str,
-                             checkpoint: str, trigger_once: bool = True):
+                             checkpoint: str, trigger_once: bool = True, files_per_batch: int = 1):
     """Daily usage totals in which every usage id counts once, however late its reads arrive.
 
     The state keeps the earliest read of each id, so a repeat is recognised
-    after any time, and reads without a creation time count too.
+    after any time, and reads without a creation time count too.  Every batch
+    writes the state anew, so take many ``files_per_batch`` where files are small.
     """
-    stream = read_arrivals(spark, landing_glob, "nwk_usage")
+    stream = read_arrivals(spark, landing_glob, "nwk_usage", files_per_batch)
     return stream_into(stream, VersionedTable(spark, f"{output_base}/state"), _usage_step, checkpoint,
                        VersionedTable(spark, f"{output_base}/result"), _usage_derive, trigger_once)
 
