@@ -136,38 +136,43 @@ class ItemAutomaton:
         return spans, items
 
 
+def _matches(batch: pa.RecordBatch, columns: list[str], text_col: str, found: ItemAutomaton,
+             names: list[str]) -> tuple[list[list[int]], list[list[str]]]:
+    """This automaton's hits (word spans and items) of every row, added to those found before."""
+    letters = RollingHash(1)
+    hits, items = (batch.column(columns.index(c)).to_pylist() if c in columns else [[] for _ in range(batch.num_rows)]
+                   for c in (HITS, ITEMS))
+    for row, offsets, data in text_blocks(batch.column(columns.index(text_col))):
+        words, _, _, word_offsets = _words(offsets, data, letters)
+        at = np.minimum(np.searchsorted(found.vocabulary, words), max(0, len(found.vocabulary) - 1))
+        known = found.vocabulary[at] == words if len(found.vocabulary) else np.zeros(len(words), dtype=bool)
+        edge = np.zeros(len(words) + 1, dtype=bool)
+        edge[word_offsets] = True
+        begin, end = known.copy(), known.copy()
+        begin[1:] &= ~known[:-1] | edge[1:-1]
+        end[:-1] &= ~known[1:] | edge[1:-1]
+        begin, end = np.flatnonzero(begin), np.flatnonzero(end) + 1
+        long = end - begin >= found.shortest
+        owner = np.searchsorted(word_offsets, begin, side="right") - 1
+        for s, e, doc in zip(begin[long].tolist(), end[long].tolist(), owner[long].tolist()):
+            spans, numbers = found.hits(words[s:e].tolist())
+            first = s - int(word_offsets[doc])
+            for one, other in spans:
+                hits[row + doc] += (one + first, other + first)
+            items[row + doc] += [names[n] for n in numbers]
+    return hits, [sorted(set(x)) for x in items]
+
+
 def _find(docs: DataFrame, text_col: str, automaton, names: list[str]) -> DataFrame:
-    """Add this automaton's hits (word spans and items) to those found before."""
+    """Keep this automaton's hits beside the documents, for the next automaton."""
     columns = docs.columns
-    text_at = columns.index(text_col)
-    before = [columns.index(c) for c in (HITS, ITEMS)] if HITS in columns else None
     fields = [T.StructField(HITS, T.ArrayType(T.IntegerType())), T.StructField(ITEMS, T.ArrayType(T.StringType()))]
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        found, letters = automaton.value, RollingHash(1)
-        hits = batch.column(before[0]).to_pylist() if before else [[] for _ in range(batch.num_rows)]
-        items = batch.column(before[1]).to_pylist() if before else [[] for _ in range(batch.num_rows)]
-        for row, offsets, data in text_blocks(batch.column(text_at)):
-            words, _, _, word_offsets = _words(offsets, data, letters)
-            at = np.minimum(np.searchsorted(found.vocabulary, words), max(0, len(found.vocabulary) - 1))
-            known = found.vocabulary[at] == words if len(found.vocabulary) else np.zeros(len(words), dtype=bool)
-            edge = np.zeros(len(words) + 1, dtype=bool)
-            edge[word_offsets] = True
-            begin, end = known.copy(), known.copy()
-            begin[1:] &= ~known[:-1] | edge[1:-1]
-            end[:-1] &= ~known[1:] | edge[1:-1]
-            begin, end = np.flatnonzero(begin), np.flatnonzero(end) + 1
-            long = end - begin >= found.shortest
-            owner = np.searchsorted(word_offsets, begin, side="right") - 1
-            for s, e, doc in zip(begin[long].tolist(), end[long].tolist(), owner[long].tolist()):
-                spans, numbers = found.hits(words[s:e].tolist())
-                first = s - int(word_offsets[doc])
-                for one, other in spans:
-                    hits[row + doc] += (one + first, other + first)
-                items[row + doc] += [names[n] for n in numbers]
-        return [pa.array(hits, pa.list_(pa.int32())), pa.array([sorted(set(x)) for x in items], pa.list_(pa.string()))]
-
-    return add_columns(docs, compute, fields, drop=(HITS, ITEMS) if before else ())
+        hits, items = _matches(batch, columns, text_col, automaton.value, names)
+        return [pa.array(hits, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))]
+
+    return add_columns(docs, compute, fields, drop=(HITS, ITEMS) if HITS in columns else ())
 
 
 def _hit_mask(n: int, hits: list[int]) -> np.ndarray:
@@ -213,15 +218,19 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     """
     spark = docs.sparkSession
     found = docs.drop(HITS, ITEMS, "n_words", "n_hit", "hit_items", "contaminated", "clean_text")
-    for number, (automaton, names) in enumerate(_automata(benchmark, item_col, item_text_col, window, automaton_words)):
-        if number:
-            found = found.checkpoint()  # one automaton in memory at a time
-        found = _find(found, text_col, spark.sparkContext.broadcast(automaton), names)
-    text_at, hits_at, items_at = (found.columns.index(c) for c in (text_col, HITS, ITEMS))
+    last = None
+    for automaton, names in _automata(benchmark, item_col, item_text_col, window, automaton_words):
+        if last:
+            found = _find(found, text_col, *last).checkpoint()  # one automaton in memory at a time
+        last = spark.sparkContext.broadcast(automaton), names
+    automaton, names = last
+    columns = found.columns
 
+    # The last automaton's hits are judged where they are found, so each task has one Python worker, not two.
     def judge(batch: pa.RecordBatch) -> list[pa.Array]:
         letters = RollingHash(1)
-        texts, hits = batch.column(text_at), batch.column(hits_at).to_pylist()
+        texts = batch.column(columns.index(text_col))
+        hits, items = _matches(batch, columns, text_col, automaton.value, names)
         n_words, n_hit, clean = [], [], []
         for row, offsets, data in text_blocks(texts):
             _, start, end, word_offsets = _words(offsets, data, letters)
@@ -247,13 +256,13 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                         at = int(end[first + other - 1] - offsets[i])
                 clean.append(b"".join([*parts, raw[at:]]).decode())
         total, hit_words = np.array(n_words, dtype=np.int64), np.array(n_hit, dtype=np.int64)
-        return [pa.array(total), pa.array(hit_words), batch.column(items_at),
+        return [pa.array(total), pa.array(hit_words), pa.array(items, pa.list_(pa.string())),
                 pa.array((hit_words > 0) & (words_per_hit * hit_words >= total)), pa.array(clean, pa.string())]
 
     fields = [T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType()),
               T.StructField("hit_items", T.ArrayType(T.StringType())), T.StructField("contaminated", T.BooleanType()),
               T.StructField("clean_text", T.StringType())]
-    return add_columns(found, judge, fields, drop=(HITS, ITEMS))
+    return add_columns(found, judge, fields, drop=(HITS, ITEMS) if HITS in columns else ())
 
 
 def run_benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

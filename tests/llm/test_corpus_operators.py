@@ -246,3 +246,11 @@ def test_cards_among_other_digits_are_found():
 def test_long_runs_take_linear_time():
     for text in ("1" * 300_000, "a" * 300_000 + "@", "+1 " * 100_000, "@" * 300_000, "1.1" * 100_000):
         personal_data.find_spans(text, personal_data.SpanModel(), 0.9)
+
+
+def test_decontamination_has_one_python_worker_a_task(spark):
+    items = spark.createDataFrame([("a", "one two three")], "item_id string, text string")
+    found = decontamination.decontaminate(spark.createDataFrame([(1, "x one two three")], "doc_id long, text string"), items)
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    row = found.first()
+    assert (row.n_words, row.n_hit, row.hit_items, row.contaminated, row.clean_text) == (4, 3, ["a"], True, "x ")
