@@ -47,3 +47,11 @@ def customer_code(customer_id: ColumnOrName) -> Column:
 def id_key(c: ColumnOrName) -> Column:
     """MD5 hex of one id as decimal text (the dimension keys)."""
     return F.md5(col(c).cast("string"))
+
+
+def row_hash(*fields: ColumnOrName) -> Column:
+    """64-bit hash of the fields, which tells NULLs apart by their place.
+
+    ``xxhash64`` alone skips NULLs, so ``(a, NULL)`` and ``(NULL, a)`` would agree.
+    """
+    return F.xxhash64(*[col(f) for f in fields], *[col(f).isNull() for f in fields])

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_analytics.functions.exprs import lit_date
+from subscriber_analytics.functions.keys import id_key
 from subscriber_analytics.plans.star import PublishedStar, rows_since
 from subscriber_analytics.session import AS_OF
 
@@ -96,14 +97,23 @@ def daily_usage_per_assignment(usage: DataFrame, since=None) -> DataFrame:
 
 
 def customer_usage(usage: DataFrame, assignments: DataFrame, as_of=AS_OF) -> DataFrame:
-    daily = daily_usage_per_assignment(usage, _months_back(as_of, 12))
-    owners = assignments.select("assignment_id", "customer_key")
-    j = daily.join(owners, "assignment_id")
-    return j.groupBy("customer_key").agg(
+    """Usage of the last 12 months per customer.
+
+    The days of all assignments are spread once, by the short customer id; the
+    hashed key is worked out for the finished rows.
+    """
+    daily = daily_usage_per_assignment(usage, _months_back(as_of, 12)).drop("usage_peak")
+    owners = assignments.select("assignment_id", "customer_id")
+    days = (daily.join(owners, "assignment_id").drop("assignment_id").repartition("customer_id")
+            .groupBy("customer_id", "usage_date").agg(
+                *[F.sum(c).alias(c) for c in ("data_consumed", "reads", "usage_cost")]))
+    return days.groupBy("customer_id").agg(
         F.sum("data_consumed").alias("total_data_consumed"),
         (F.sum("data_consumed") / F.sum("reads")).alias("avg_monthly_data_consumed"),
         F.sum("usage_cost").alias("total_usage_cost"),
-        F.count_distinct("usage_date").alias("usage_days_recorded"))
+        F.count("usage_date").alias("usage_days_recorded")).select(
+            id_key("customer_id").alias("customer_key"), "total_data_consumed", "avg_monthly_data_consumed",
+            "total_usage_cost", "usage_days_recorded")
 
 
 def customer_360(star: dict, as_of=AS_OF) -> DataFrame:

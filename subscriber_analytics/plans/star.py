@@ -7,9 +7,10 @@ extract rows so each entity appears once, and adds the hashed ``*_key``
 columns and integer date keys the marts join on.  Facts keep their real
 dates beside the keys, so marts never need a calendar join to read a date.
 
-Scale notes: de-duplication is a hash aggregate per natural id (``max`` of
-a struct ordered by ``updated_at``), which combines map-side and never
-sorts; the calendar is a bounded ``spark.range`` of about 3,650 days.  No
+Scale notes: de-duplication is an aggregate per natural id (``max`` of a
+struct ordered by ``updated_at``), which combines map-side.  Of the meter
+reads, the largest source, only those with a repeated id go through it when
+the star is published; the calendar is a bounded ``spark.range`` of about 3,650 days.  No
 step joins a large fact to another large fact.
 """
 
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 
 from subscriber_analytics.functions import domains as D
 from subscriber_analytics.functions.exprs import date_key, full_match, in_domain, lit_date
-from subscriber_analytics.functions.keys import id_key
+from subscriber_analytics.functions.keys import id_key, row_hash
 from subscriber_analytics.plans import silver
 from subscriber_analytics.session import AS_OF, work_dir
 from subscriber_analytics.sources.bronze import read_source, source_path
@@ -49,6 +50,9 @@ STAR_CUSTOMER_STATUSES = D.CUSTOMER_STATUSES + ("Churned",)
 # acquisition-cost measure needs.
 STAR_CAMPAIGN_TYPES = D.CAMPAIGN_TYPES + ("Acquisition",)
 
+# Repeated keys handed to every task at most (about 60 bytes each in memory).
+MOST_REPEATED_KEYS = 2_000_000
+
 
 def latest_per_key(df: DataFrame, key: str, order_cols=("updated_at", "created_at")) -> DataFrame:
     """One row per non-NULL ``key``: the latest by ``order_cols``.
@@ -65,6 +69,22 @@ def latest_per_key(df: DataFrame, key: str, order_cols=("updated_at", "created_a
     return best.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in df.columns])
 
 
+def repeated_keys(df: DataFrame, key: str) -> DataFrame | None:
+    """The keys on several rows, or None if they are too many to hand to every task."""
+    found = df.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").select(key).persist()
+    if found.count() <= MOST_REPEATED_KEYS:
+        return found
+    found.unpersist()
+    return None
+
+
+def latest_of_repeated(df: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
+    """The rows of :func:`latest_per_key`, shuffling only those whose key is ``repeated``."""
+    known, several = df.filter(F.col(key).isNotNull()), F.broadcast(repeated)
+    return (known.join(several, key, "left_anti").select(df.columns)
+            .unionByName(latest_per_key(known.join(several, key, "left_semi").select(df.columns), key)))
+
+
 def dim_date(spark: SparkSession, start=STAR_CALENDAR_START, end=STAR_CALENDAR_END) -> DataFrame:
     """One row per day: integer key, date and calendar parts (Sunday = 1)."""
     days = (end - start).days + 1
@@ -148,13 +168,20 @@ def star_fact_invoice(invoices: DataFrame, items: DataFrame, payments: DataFrame
     """Valid invoices, one row each, with line and payment summaries.
 
     Lines and payments are reduced per invoice before the join, so each
-    join is one-to-one on the invoice id.
+    join is one-to-one on the invoice id.  Both are spread by that id once,
+    with a hash in place of the texts that only tell repeated rows apart.
     """
     inv = silver.valid_invoices(latest_per_key(invoices.drop("note"), "invoice_id"))
-    lines = (items.filter(F.col("invoice_id").isNotNull()).dropDuplicates()
+    told_apart_by = [c for c in items.columns if c not in ("invoice_id", "line_total")]
+    lines = (items.filter(F.col("invoice_id").isNotNull())
+             .select("invoice_id", "line_total", row_hash(*told_apart_by).alias("other_columns"))
+             .repartition("invoice_id").dropDuplicates()
              .groupBy("invoice_id")
              .agg(F.count(F.lit(1)).alias("line_count"), F.sum("line_total").alias("lines_total")))
     pay = (payments.filter(F.col("invoice_id").isNotNull())
+           .select("invoice_id", row_hash("transaction_id").alias("transaction_id"), "amount", "payment_date",
+                   "payment_method")
+           .repartition("invoice_id")
            .dropDuplicates(["invoice_id", "transaction_id", "amount", "payment_date"]))
     pay = silver.payment_summary(pay)
     return inv.join(lines, "invoice_id", "left").join(pay, "invoice_id", "left").select(
@@ -197,8 +224,9 @@ def star_factsupportticket(tickets: DataFrame) -> DataFrame:
          .cast("long").alias("time_to_resolution_seconds"))
 
 
-def star_factnetworkusage(usage: DataFrame) -> DataFrame:
-    u = latest_per_key(usage, "usage_id")
+def star_factnetworkusage(usage: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Valid meter reads, one row each.  Of the usage ids, ``repeated`` are those on several rows, if known."""
+    u = latest_per_key(usage, "usage_id") if repeated is None else latest_of_repeated(usage, "usage_id", repeated)
     return silver.fact_network_usage(u).select(
         "usage_id", "assignment_id", date_key("usage_date_key", None).alias("usage_date_key"),
         F.col("usage_date_key").alias("usage_date"), "usage_type", "data_consumed", "usage_unit",
@@ -246,12 +274,23 @@ def star_from_dir(spark: SparkSession, base_dir: str, as_of=AS_OF) -> dict[str,
 # by their first column.
 MONTH = "in_month"
 MONTH_OF = {"factnetworkusage": ("usage_date", "assignment_id"), "factnetworkoutage": ("start_time", "assignment_id"),
-            "fact_invoice": ("invoice_date", "customer_key"), "factsupportticket": ("created_date", "customer_key")}
+            "fact_invoice": ("invoice_date", "customer_id"), "factsupportticket": ("created_date", "customer_id")}
 BUCKETED_BY = {"dimcustomer": "customer_key", "factserviceassignment": "customer_key",
                "fact_campaign_target": "customer_key"}
 
 # Goes up whenever a table's rules or layout change, so that no mart reads a star built by older ones.
-STAR_RULES = 1
+STAR_RULES = 2
+
+
+def following_columns(name: str) -> dict[str, Column]:
+    """Columns of a table in months that follow from another column of the row.
+
+    They are worked out as the table is read, so their hashes are neither shuffled nor stored.
+    """
+    customer = {"customer_key": id_key("customer_id")}
+    return {"fact_invoice": {**customer, "date_key": date_key("invoice_date", None)},
+            "factsupportticket": {**customer, "ticket_key": id_key("ticket_id")},
+            "factnetworkusage": {"usage_date_key": date_key("usage_date", None)}}.get(name, {})
 
 
 def rows_since(fact: DataFrame, column: str, start: Column) -> DataFrame:
@@ -306,8 +345,10 @@ class PublishedStar(Mapping):
             return read_bucketed(self._spark, path, BUCKETED_BY[name], self._buckets)
         if name in MONTH_OF:
             # An empty table in months has no file to take the schema from.
-            schema = T.StructType([*self._declared[name].schema.fields, T.StructField(MONTH, T.DateType())])
-            return self._spark.read.schema(schema).parquet(path)
+            declared, following = self._declared[name], following_columns(name)
+            schema = T.StructType([*declared.drop(*following).schema.fields, T.StructField(MONTH, T.DateType())])
+            stored = self._spark.read.schema(schema).parquet(path)
+            return stored.withColumns(following).select(*declared.columns, MONTH)
         return self._spark.read.parquet(path)
 
     @cached_property
@@ -317,14 +358,20 @@ class PublishedStar(Mapping):
         return build_star(self._spark, empty, self._as_of)
 
     def _write(self, name: str) -> DataFrame:
-        table = star_from_dir(self._spark, self._base_dir, self._as_of)[name]
         path = f"{self._folder}/{name}/{uuid4().hex}"
+        sources, repeated = read_bronze(self._spark, self._base_dir), None
+        table = build_star(self._spark, sources, self._as_of)[name]
+        if name == "factnetworkusage" and (repeated := repeated_keys(sources["nwk_usage"], "usage_id")) is not None:
+            table = star_factnetworkusage(sources["nwk_usage"], repeated)
         if name in BUCKETED_BY:
             return write_bucketed(table, path, BUCKETED_BY[name], self._buckets)
         if name in MONTH_OF:
             day, cluster = MONTH_OF[name]
-            return write_fact(table.withColumn(MONTH, F.trunc(F.to_date(day), "month")), path,
-                              partition_by=[MONTH], cluster_by=[cluster])
+            stored = table.drop(*following_columns(name)).withColumn(MONTH, F.trunc(F.to_date(day), "month"))
+            write_fact(stored, path, partition_by=[MONTH], cluster_by=[cluster])
+            if repeated is not None:
+                repeated.unpersist()
+            return self._read(name, path)
         return write_dimension(table, path, table.columns[0])
 
 
